@@ -46,8 +46,9 @@ FROM ({REGIONAL}) x GROUP BY region_id, acq_date
 """
 
 
-_RANK_ORDER = (F.col("total_frp").desc(), (F.col("n_detections") > 0).desc(),
-               F.col("region_id").asc())
+def _rank_order() -> tuple:
+    return (F.col("total_frp").desc(), (F.col("n_detections") > 0).desc(),
+            F.col("region_id").asc())
 
 
 def region_risk_ranking(spark: SparkSession, base_dir: str, top: int = 20) -> DataFrame:
@@ -66,9 +67,9 @@ def region_risk_ranking(spark: SparkSession, base_dir: str, top: int = 20) -> Da
                       F.coalesce("total_frp", F.lit(0.0)).alias("total_frp"),
                       F.coalesce("n_detections", F.lit(0)).alias("n_detections"),
                       F.coalesce("active_days", F.lit(0)).alias("active_days"))
-              .orderBy(*_RANK_ORDER)
+              .orderBy(*_rank_order())
               .limit(top))
-    order = Window.orderBy(*_RANK_ORDER)
+    order = Window.orderBy(*_rank_order())
     return ranked.select(F.row_number().over(order).cast("int").alias("rank"), "region_id",
                          "name", "total_frp", "n_detections", "active_days")
 
