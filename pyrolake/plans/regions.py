@@ -57,9 +57,11 @@ def region_risk_ranking(spark: SparkSession, base_dir: str, top: int = 20) -> Da
     Regions without detections rank below all others with total_frp 0; ties
     go to the smaller region_id.
     """
+    # An exact decimal sum makes the ranking independent of summation order.
+    exact_frp = F.sum(F.col("frp").cast("decimal(38,10)")).cast("double")
     totals = (regional_detections(spark, base_dir)
               .groupBy("region_id")
-              .agg(F.sum("frp").alias("total_frp"), F.count(F.lit(1)).alias("n_detections"),
+              .agg(exact_frp.alias("total_frp"), F.count(F.lit(1)).alias("n_detections"),
                    F.countDistinct("acq_date").alias("active_days")))
     ranked = (read_table(spark, base_dir, "regions").select("region_id", "name")
               .join(totals, "region_id", "left")
@@ -78,7 +80,8 @@ REGION_RISK_RANKING_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY total_frp DESC, n_detections > 0 DESC, region_id) AS INTEGER)
   AS rank, region_id, name, total_frp, n_detections, active_days
 FROM (
-  SELECT r.region_id, r.name, coalesce(sum(x.frp), 0.0) AS total_frp, count(x.region_id) AS n_detections,
+  SELECT r.region_id, r.name,
+    coalesce(CAST(sum(CAST(x.frp AS DECIMAL(38, 10))) AS DOUBLE), 0.0) AS total_frp, count(x.region_id) AS n_detections,
     count(DISTINCT x.acq_date) AS active_days
   FROM regions r LEFT JOIN ({REGIONAL}) x ON x.region_id = r.region_id
   GROUP BY r.region_id, r.name) t
