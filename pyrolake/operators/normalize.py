@@ -53,15 +53,17 @@ def pad_null_columns(df: DataFrame, names: Iterable[str],
     return df.withColumns({n: F.lit(None).cast(data_type) for n in names})
 
 
-def normalize(df: DataFrame, spec: FeedSpec, typed: bool = True, **level_options) -> DataFrame:
+def normalize(df: DataFrame, spec: FeedSpec, typed: bool = True, keep: Iterable[str] = (),
+              **level_options) -> DataFrame:
     """Raw feed rows to the feed's clean layout (13 columns in, 14 out).
 
     One output row per input row; nothing is filtered or deduplicated.  Extra
     input columns (such as ``source_file``) are dropped.  ``typed=False``
     gives text timestamps and text padding columns, the layout of the older
-    clean zone.
+    clean zone.  ``keep`` names extra columns to carry along, prefixed ``_``.
     """
-    out = df.select(*spec.raw_columns).transform(add_acquisition_datetime, typed)
+    carried = [F.col(c).alias(f"_{c}") for c in keep]
+    out = df.select(*spec.raw_columns, *carried).transform(add_acquisition_datetime, typed)
     if spec.confidence_is_percent:
         out = out.transform(add_confidence_level, **level_options)
     else:
