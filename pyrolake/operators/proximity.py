@@ -91,8 +91,7 @@ def proximity_join(probe: DataFrame, build: DataFrame, radius_km, *,
     ``broadcast_probe``: True broadcasts the expanded probe side; None
     broadcasts it only when its expanded row count (measured first) is within
     :data:`BROADCAST_ROW_LIMIT`, for reference tables; False (the default, for
-    data-sized sides) leaves the choice to adaptive execution, which switches
-    to a broadcast at run time only when the measured shuffle output is small.
+    data-sized sides) shuffles both sides on the cell key.
     """
     r_max = max_radius_km if max_radius_km is not None else float(radius_km)
     c = cell or cell_degrees(r_max)
@@ -118,7 +117,10 @@ def proximity_join(probe: DataFrame, build: DataFrame, radius_km, *,
         keys.append("_kt")
     if broadcast_probe is None:
         broadcast_probe = expanded.count() <= BROADCAST_ROW_LIMIT
-    right = F.broadcast(expanded) if broadcast_probe else expanded
+    # Data-sized sides are sort-merge joined: a hot cell's rows are streamed and
+    # spilled rather than built into one in-memory hash table, and adaptive
+    # execution splits skewed key partitions across tasks.
+    right = F.broadcast(expanded) if broadcast_probe else expanded.hint("merge")
     r = radius_km if isinstance(radius_km, Column) else F.lit(float(radius_km))
     cond = [keyed_build[k] == right[k] for k in keys]
     dist = haversine_km(keyed_build["b_lat"], keyed_build["b_lon"], right["p_lat"], right["p_lon"])
