@@ -146,3 +146,21 @@ def map_thinning_sample(spark: SparkSession, base_dir: str, fraction: float = 0.
     """
     return harmonized_rows(spark, base_dir).sample(withReplacement=False, fraction=fraction,
                                                    seed=seed)
+
+
+def single_file_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the harmonized table as one header CSV file and describe what was written.
+
+    Returns one row: data files written, header lines across them and data lines.
+    """
+    from pyrolake.sources.csv import describe_csv_folder, write_csv
+
+    path = work_dir(spark, "single-file")
+    write_csv(harmonized_rows(spark, base_dir), path, mode="errorifexists", single_file=True)
+    return describe_csv_folder(spark, path, ",".join(LAKE_COLUMNS))
+
+
+SINGLE_FILE_OUTPUT_SQL = f"""
+SELECT CAST(1 AS BIGINT) AS part_files, CAST(1 AS BIGINT) AS header_lines, count(*) AS data_rows
+FROM ({sql.HARMONIZED}) h
+"""
