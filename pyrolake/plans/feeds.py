@@ -164,3 +164,12 @@ SINGLE_FILE_OUTPUT_SQL = f"""
 SELECT CAST(1 AS BIGINT) AS part_files, CAST(1 AS BIGINT) AS header_lines, count(*) AS data_rows
 FROM ({sql.HARMONIZED}) h
 """
+
+
+REFERENCE_TEXT_LAYOUT_SQL = f"""
+SELECT latitude, longitude, CAST(bright_ti4 AS VARCHAR) AS bright_ti4, scan, track, satellite,
+  confidence_level, version, CAST(bright_ti5 AS VARCHAR) AS bright_ti5, frp, daynight,
+  strftime(acq_datetime, '%Y-%m-%d %H:%M:%S') AS acq_datetime,
+  CAST(brightness AS VARCHAR) AS brightness, CAST(bright_t31 AS VARCHAR) AS bright_t31
+FROM ({sql.HARMONIZED}) h
+"""
