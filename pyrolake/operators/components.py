@@ -1,14 +1,15 @@
 """Connected components of a graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every vertex starts labelled
-with its own id, takes the smallest label among itself and its neighbours,
-then replaces its label by its label's label until labels stop changing.
-Labels stay inside a vertex's component and only decrease, so the fixed
-point labels each component with its smallest vertex id; pointer jumping
-shortens long chains so the number of rounds grows with the logarithm of
-the diameter rather than the diameter.  Each round's labels are
-checkpointed to the shared checkpoint folder, cutting lineage so a lost
-executor recomputes one round, not the whole history.
+Alternating large-star and small-star rounds: in a large-star round every
+vertex points its larger neighbours at the smallest vertex it knows, in a
+small-star round it points its smaller neighbours and itself there.  Both keep
+components intact, and together they turn every component into a star around
+its smallest id within a number of rounds that grows with the logarithm of
+the graph's size, not with the length of its chains.
+
+Each round is written to the shared folder as Parquet and read back.  That
+cuts lineage, so a lost executor costs one round, and gives the next round
+true sizes to plan with.
 """
 
 from __future__ import annotations
@@ -16,38 +17,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyrolake.session import ensure_checkpoint_dir
+from pyrolake.session import work_dir
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smallest = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("root"))
+    return (both.join(smallest, "src").where(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"), F.col("root").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """``edges`` point from the larger to the smaller vertex, and so does the result."""
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("root"))
+    moved = (edges.join(smallest, "src").where(F.col("dst") != F.col("root"))
+             .select(F.col("dst").alias("src"), F.col("root").alias("dst")))
+    return moved.unionByName(smallest.select("src", F.col("root").alias("dst"))).distinct()
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """(id, component) for every vertex with a smaller vertex in its component.
+
+    ``edges`` has ``src`` and ``dst`` (undirected; self-loops, repeats and NULLs
+    are harmless).  A vertex that is missing from the result is the smallest of
+    its component, or has no edge.
+    """
+    spark = edges.sparkSession
+
+    def stored(df: DataFrame) -> tuple[DataFrame, tuple]:
+        path = work_dir(spark, "components")
+        df.write.parquet(path)
+        back = spark.read.schema("src long, dst long").parquet(path)
+        mark = back.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        return back, tuple(mark)
+
+    stars, mark = stored(edges.select(F.greatest("src", "dst").cast("long").alias("src"),
+                                      F.least("src", "dst").cast("long").alias("dst"))
+                         .where(F.col("src") > F.col("dst")).distinct())
+    while mark[0]:
+        stars, now = stored(_small_star(_large_star(stars)))
+        if now == mark:
+            break
+        mark = now
+    return stars.select(F.col("src").alias("id"), F.col("dst").alias("component"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) for every vertex; component is the smallest id in it.
 
     ``vertices`` has a long column ``id``; ``edges`` has ``src`` and ``dst``
-    (undirected; self-loops and repeats are harmless).
+    and may only name ids of ``vertices``.
     """
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst"))
-            .distinct()
-            .checkpoint())
-    labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        # smallest label among the vertex and its neighbours
-        offered = (both.join(labels.withColumnRenamed("id", "dst")
-                             .withColumnRenamed("label", "nbr_label"), "dst")
-                   .groupBy(F.col("src").alias("id")).agg(F.min("nbr_label").alias("offer")))
-        stepped = (labels.join(offered, "id", "left")
-                   .select("id", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        # pointer jumping: label := label(label)
-        parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("id", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    return (vertices.select("id").distinct().join(component_stars(edges), "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pandas as pd
 import pytest
@@ -94,6 +95,15 @@ def test_connected_components_long_chain(spark):
     assert all(labels[i] == 150 for i in range(150, n))
 
 
+def test_connected_components_long_chain_with_shuffled_ids(spark):
+    ids = random.Random(5).sample(range(10_000), 3_000)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    vertices = spark.createDataFrame([(i,) for i in [*ids, 20_000]], "id long")
+    labels = {r.id: r.component for r in connected_components(vertices, edges).collect()}
+    assert labels.pop(20_000) == 20_000
+    assert set(labels.values()) == {min(ids)} and len(labels) == len(ids)
+
+
 def test_nearest_static_source_against_brute_force(spark):
     base = data_dir("sf0.001")
     got = sorted(tuple(r) for r in spatial.nearest_static_source(spark, base).collect())
