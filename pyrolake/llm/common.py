@@ -12,10 +12,10 @@ def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/documents.parquet")
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """``doc_id`` as long and ``text`` with NULL read as the empty text; other columns go."""
+def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
+    """``doc_id`` as long and ``text`` with NULL read as the empty text; of other columns only ``more``."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *more)
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

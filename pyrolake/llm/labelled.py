@@ -16,9 +16,9 @@ def held_out(parts: int, part: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts == part
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str,
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, *more: str,
                    sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """(text, label) of at most ``sample_documents`` labelled documents.
+    """(text, label) of at most ``sample_documents`` labelled documents, and columns ``more`` of them.
 
     The sample is drawn from the labels by a hash of the id, so that it is the
     same on every run, and is small enough to send to all tasks: the texts
@@ -27,4 +27,4 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str,
     chosen = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
               .where("doc_id is not null and label in (0, 1)")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample_documents))
-    return id_and_text(docs).join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return id_and_text(docs, *more).join(F.broadcast(chosen), "doc_id").select("text", "label", *more)

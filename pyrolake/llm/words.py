@@ -60,11 +60,12 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + block_bytes, side="right")) - 1)
         last = min(last, len(column))
-        yield _split(first, last, every[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
+        yield split(first, last, every[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
         first = last
 
 
-def _split(first: int, last: int, data: np.ndarray, texts: np.ndarray) -> Block:
+def split(first: int, last: int, data: np.ndarray, texts: np.ndarray) -> Block:
+    """A block of texts, of which each ends where the next begins."""
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = ~_SPACE[data]
     begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
