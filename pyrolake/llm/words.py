@@ -22,6 +22,8 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_PLAIN = _SPACE.copy()
+_PLAIN[48:58] = _PLAIN[65:91] = _PLAIN[97:123] = _PLAIN[128:] = True
 
 
 @dataclass
@@ -77,8 +79,11 @@ def split(first: int, last: int, data: np.ndarray, texts: np.ndarray) -> Block:
                  np.searchsorted(starts, texts, side="left"))
 
 
-def lower_ascii(data: np.ndarray) -> np.ndarray:
-    return _LOWER[data]
+def plain(block: Block) -> Block:
+    """The same texts with A-Z lower-cased and without ASCII punctuation; words of nothing else go."""
+    kept = _PLAIN[block.data]
+    before = np.concatenate(([0], np.cumsum(kept)))
+    return split(block.first, block.last, _LOWER[block.data[kept]], before[block.texts])
 
 
 @cache
