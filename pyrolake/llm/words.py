@@ -80,10 +80,16 @@ def split(first: int, last: int, data: np.ndarray, texts: np.ndarray) -> Block:
 
 
 def plain(block: Block) -> Block:
-    """The same texts with A-Z lower-cased and without ASCII punctuation; words of nothing else go."""
+    """The same texts in lower case and without ASCII punctuation; words of nothing else go.
+
+    Capitals are A-Z and U+00C0 to U+00DE, whose second byte lies 32 below that of the small letter.
+    """
     kept = _PLAIN[block.data]
     before = np.concatenate(([0], np.cumsum(kept)))
-    return split(block.first, block.last, _LOWER[block.data[kept]], before[block.texts])
+    data = _LOWER[block.data[kept]]
+    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
+    data[accented] += 32
+    return split(block.first, block.last, data, before[block.texts])
 
 
 @cache
