@@ -61,4 +61,5 @@ def epoch_to_string(epoch_seconds) -> Column:
 
 def timestamp_text(ts) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of a wall-clock timestamp (NULL stays NULL)."""
-    return F.date_format(as_col(ts).cast("timestamp_ntz"), "yyyy-MM-dd HH:mm:ss")
+    # a cast, since date_format() would move times that the session's zone skips
+    return F.substring(as_col(ts).cast("timestamp_ntz").cast("string"), 1, 19)

@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from pyrolake.functions.geo import KM_PER_DEGREE, haversine_km
 
-# Broadcast a side of at most this many expanded rows; beyond it, shuffle-join on the keys.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def cell_degrees(radius_km: float) -> float:
     """A cell size of at least the radius that divides 360 evenly."""
@@ -47,9 +44,12 @@ def reach_keys(lat: Column, lon: Column, radius_km: Column | float, cell: float)
     per_circle = round(360.0 / cell)
     r = radius_km if isinstance(radius_km, Column) else F.lit(float(radius_km))
     dlat = r / F.lit(KM_PER_DEGREE)
-    worst = F.least(F.abs(lat) + dlat, F.lit(89.999999))
-    dlon = r / (F.lit(KM_PER_DEGREE) * F.cos(F.radians(worst)))
-    full = dlon >= F.lit(180.0)
+    # a circle over a pole touches every longitude; a latitude beyond 90 counts as it does
+    # in the distance formula, like one as far on this side of the pole
+    pole = (F.floor((lat - dlat + 90) / 180) != F.floor((lat + dlat + 90) / 180))
+    narrow = F.least(F.abs(F.cos(F.radians(lat - dlat))), F.abs(F.cos(F.radians(lat + dlat))))
+    dlon = r / (F.lit(KM_PER_DEGREE) * F.greatest(narrow, F.lit(1e-9)))
+    full = pole | (dlon >= F.lit(180.0))
     lat_cells = F.sequence(F.floor((lat - dlat) / F.lit(cell)).cast("int"),
                            F.floor((lat + dlat) / F.lit(cell)).cast("int"))
     lon_lo = F.when(full, F.lit(-per_circle // 2)).otherwise(
@@ -73,7 +73,7 @@ def proximity_join(probe: DataFrame, build: DataFrame, radius_km, *,
                    cell: float | None = None, max_radius_km: float | None = None,
                    time_tolerance: float | None = None, how: str = "inner",
                    condition: Column | None = None,
-                   broadcast_probe: bool | None = False) -> DataFrame:
+                   reference: bool = False) -> DataFrame:
     """Pairs of probe and build rows within ``radius_km`` (and time tolerance).
 
     Columns: the probe side's columns prefixed ``p_`` are expected to be
@@ -88,10 +88,8 @@ def proximity_join(probe: DataFrame, build: DataFrame, radius_km, *,
 
     ``condition`` adds a test over columns of both sides.
 
-    ``broadcast_probe``: True broadcasts the expanded probe side; None
-    broadcasts it only when its expanded row count (measured first) is within
-    :data:`BROADCAST_ROW_LIMIT`, for reference tables; False (the default, for
-    data-sized sides) shuffles both sides on the cell key.
+    ``reference`` marks a small probe table, for which Spark may pick any join
+    by its size statistics.  By default both sides are shuffled on the cell key.
     """
     r_max = max_radius_km if max_radius_km is not None else float(radius_km)
     c = cell or cell_degrees(r_max)
@@ -115,12 +113,10 @@ def proximity_join(probe: DataFrame, build: DataFrame, radius_km, *,
         expanded = expanded.withColumn("_kt", F.explode(_time_buckets(F.col("p_t"), time_tolerance, True)))
         keyed_build = keyed_build.withColumn("_kt", _time_buckets(F.col("b_t"), time_tolerance, False))
         keys.append("_kt")
-    if broadcast_probe is None:
-        broadcast_probe = expanded.count() <= BROADCAST_ROW_LIMIT
     # Data-sized sides are sort-merge joined: a hot cell's rows are streamed and
     # spilled rather than built into one in-memory hash table, and adaptive
     # execution splits skewed key partitions across tasks.
-    right = F.broadcast(expanded) if broadcast_probe else expanded.hint("merge")
+    right = expanded if reference else expanded.hint("merge")
     r = radius_km if isinstance(radius_km, Column) else F.lit(float(radius_km))
     cond = [keyed_build[k] == right[k] for k in keys]
     dist = haversine_km(keyed_build["b_lat"], keyed_build["b_lon"], right["p_lat"], right["p_lon"])

@@ -2,10 +2,9 @@
 
 Spark has no range join, so boxes are cut into fixed-size tiles and the join
 becomes an equi-join on the tile key followed by the exact box test.  The
-tiled area table grows with the number and size of boxes, not with the data;
-its row count is measured before it is broadcast, and beyond the limit the
-join falls back to a shuffle join on the tile key (adaptive execution then
-splits tiles that hold a hot spot).
+tiled area table grows with the number and size of boxes, not with the data.
+Spark picks the join from its own size statistics, and adaptive execution
+splits tiles that hold a hot spot.
 
 A detection is counted once per area *group*: a group may hold several boxes
 (a region and all regions below it in the hierarchy), and a detection inside
@@ -19,13 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pyrolake.functions.geo import in_box
-
-# Upper bound on tiled boxes sent to every executor (about 100 bytes each).
-BROADCAST_TILE_LIMIT = 2_000_000
+from pyrolake.session import stored
 
 
 def _tile(coordinate: Column, tile_deg: float) -> Column:
-    return F.floor(coordinate / F.lit(tile_deg)).cast("int")
+    """The tile of a coordinate; those beyond the globe's range share the outermost tiles."""
+    inside = F.greatest(F.lit(-180.0), F.least(F.lit(180.0), coordinate))
+    return F.floor(inside / F.lit(tile_deg)).cast("int")
 
 
 def box_tiles(boxes: DataFrame, group_col: str, tile_deg: float = 1.0) -> DataFrame:
@@ -52,8 +51,7 @@ def box_tiles(boxes: DataFrame, group_col: str, tile_deg: float = 1.0) -> DataFr
 
 
 def attribute_to_areas(df: DataFrame, boxes: DataFrame, group_col: str = "region_id",
-                       tile_deg: float = 1.0,
-                       broadcast_limit: int = BROADCAST_TILE_LIMIT) -> DataFrame:
+                       tile_deg: float = 1.0) -> DataFrame:
     """Rows of ``df`` paired with every area group holding them.
 
     ``df`` needs latitude and longitude; rows with NULL coordinates match
@@ -61,15 +59,13 @@ def attribute_to_areas(df: DataFrame, boxes: DataFrame, group_col: str = "region
     (row, group) containing the row.
     """
     tiles = box_tiles(boxes, group_col, tile_deg)
-    n_tiles = tiles.count()
-    right = F.broadcast(tiles) if n_tiles <= broadcast_limit else tiles
     keyed = (df.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
              .withColumns({"tile_lat": _tile(F.col("latitude"), tile_deg),
                            "tile_lon": _tile(F.col("longitude"), tile_deg)}))
     inside = F.exists("boxes", lambda b: in_box(F.col("latitude"), F.col("longitude"),
                                                 b["min_lat"], b["max_lat"],
                                                 b["min_lon"], b["max_lon"]))
-    return (keyed.join(right, ["tile_lat", "tile_lon"])
+    return (keyed.join(tiles, ["tile_lat", "tile_lon"])
             .where(inside)
             .drop("tile_lat", "tile_lon", "boxes"))
 
@@ -80,22 +76,24 @@ def attribute_to_regions(df: DataFrame, regions: DataFrame, tile_deg: float = 1.
     return attribute_to_areas(df, boxes, "region_id", tile_deg)
 
 
-def region_roots(regions: DataFrame, max_depth: int = 64) -> DataFrame:
+def region_roots(regions: DataFrame) -> DataFrame:
     """(region_id, root_id): the region reached by following parent_id upward.
 
     The walk stops at a NULL parent or a parent id that is not a region.
-    Pointer jumping doubles the distance covered per step, so ``max_depth``
-    levels need only log2(max_depth) self-joins of the (small) region table.
+    Pointer jumping doubles the distance covered per round, until no region
+    moves.  Regions whose parents form a circle have no root and raise.
     """
-    ids = regions.select(F.col("region_id").alias("pid"))
-    parent = (regions.select("region_id", "parent_id")
-              .join(ids, F.col("parent_id") == F.col("pid"), "left")
-              .select("region_id", F.when(F.col("pid").isNotNull(), F.col("pid"))
-                      .otherwise(F.col("region_id")).alias("up")))
-    steps = 1
-    while steps < max_depth:
-        hop = parent.select(F.col("region_id").alias("mid"), F.col("up").alias("up2"))
-        parent = (parent.join(hop, F.col("up") == F.col("mid"), "left")
-                  .select("region_id", F.coalesce("up2", "up").alias("up")))
+    ids = regions.select(F.col("region_id").alias("up"), F.lit(True).alias("known"))
+    first = (regions.select("region_id", F.col("parent_id").alias("up")).join(ids, "up", "left")
+             .select("region_id", F.when(F.col("known"), F.col("up")).alias("up")))
+    parents = stored(first, "region-parents")
+    tops = parents.where("up is null").select(F.col("region_id").alias("up"))
+    walk = parents.select("region_id", F.coalesce("up", "region_id").alias("up"))
+    steps, n_regions = 1, parents.count()
+    while not walk.join(tops, "up", "left_anti").isEmpty():
+        if steps > n_regions:
+            raise ValueError("the parents of some regions form a circle")
+        hop = walk.select(F.col("region_id").alias("up"), F.col("up").alias("next"))
+        walk = stored(walk.join(hop, "up").select("region_id", F.col("next").alias("up")), "region-roots")
         steps *= 2
-    return parent.select("region_id", F.col("up").alias("root_id"))
+    return walk.select("region_id", F.col("up").alias("root_id"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pyrolake.schemas import MODIS, VIIRS, FeedSpec
+from pyrolake.session import stored, work_dir
 from pyrolake.sources.feed_text import check_headers, classify_lines, quarantine, typed_rows
 from pyrolake.tables import read_table
 
@@ -34,21 +36,40 @@ def parse_modis_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every landed data line of either feed that fails the declared schema, with the reason."""
+    """Every landed data line of either feed that fails the declared schema, with the reason.
+
+    The lines are written as a table of their own, which is read back.
+    """
     lines, fetches = _inputs(spark, base_dir)
-    return quarantine(classify_lines(lines, fetches, VIIRS)).unionByName(
-        quarantine(classify_lines(lines, fetches, MODIS)))
+    return stored(quarantine(classify_lines(lines, fetches, VIIRS)).unionByName(
+        quarantine(classify_lines(lines, fetches, MODIS))), "quarantine")
+
 
+def land_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land every fetched file in a new batch folder of the raw zone and describe what was landed.
 
-def parse_and_quarantine(spark: SparkSession, base_dir: str, raw_paths: dict[str, str],
-                         quarantine_path: str) -> None:
-    """Append good rows per feed to its raw table and bad lines to the quarantine table."""
+    Executors write one file per fetch, below ``fetch_id=<id>``, so equal file
+    names stay apart.  The counts come from the landed files themselves.
+    """
     lines, fetches = _inputs(spark, base_dir)
-    for spec in (VIIRS, MODIS):
-        classified = classify_lines(lines, fetches, spec).cache()
-        typed_rows(classified, spec).write.mode("append").parquet(raw_paths[spec.name])
-        quarantine(classified).write.mode("append").parquet(quarantine_path)
-        classified.unpersist()
+    batch = work_dir(spark, "raw-zone")
+    (lines.select("fetch_id", "line_no", "text").repartition("fetch_id")
+     .sortWithinPartitions("fetch_id", "line_no").select("fetch_id", "text")
+     .write.partitionBy("fetch_id").option("lineSep", "\n").text(batch))
+    landed = (spark.read.schema("value string, fetch_id long").option("lineSep", "\n").text(batch)
+              .groupBy("fetch_id")
+              .agg(F.count(F.lit(1)).alias("n_lines"),
+                   F.max("_metadata.file_size").alias("n_bytes")))
+    names = lines.groupBy("fetch_id").agg(F.min("file_name").alias("file_name"))
+    return (landed.join(names, "fetch_id").join(fetches.select("fetch_id", "feed"), "fetch_id", "left")
+            .select("fetch_id", "feed", "file_name", "n_lines", "n_bytes"))
+
+
+LAND_FEED_FILES_SQL = """
+SELECT l.fetch_id, any_value(f.feed) AS feed, min(l.file_name) AS file_name, count(*) AS n_lines,
+  CAST(sum(strlen(l.text) + 1) AS BIGINT) AS n_bytes
+FROM feed_lines l LEFT JOIN feed_fetches f ON f.fetch_id = l.fetch_id GROUP BY l.fetch_id
+"""
 
 
 def _clean(expr: str) -> str:
@@ -87,7 +108,8 @@ def _classified_sql(spec: FeedSpec) -> str:
                 f"'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)'))")
         elif kind == "int":
             number_checks.append(
-                f"(v_{field.name} <> '' AND NOT regexp_full_match(v_{field.name}, '[+-]?[0-9]+'))")
+                f"(v_{field.name} <> '' AND (NOT regexp_full_match(v_{field.name}, '[+-]?[0-9]+') "
+                f"OR TRY_CAST(v_{field.name} AS INTEGER) IS NULL))")
     return f"""
 WITH hdr AS (SELECT l.fetch_id, {_clean('l.text')} AS header,
                string_split({_clean('l.text')}, ',') AS names, f.feed
@@ -95,7 +117,7 @@ WITH hdr AS (SELECT l.fetch_id, {_clean('l.text')} AS header,
 d AS (SELECT l.fetch_id, l.file_name, l.line_no, l.text, {_clean('l.text')} AS line, h.names, h.header
       FROM feed_lines l JOIN hdr h ON h.fetch_id = l.fetch_id
       WHERE l.line_no > 0 AND h.feed = '{spec.name}'),
-k AS (SELECT *, list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+k AS (SELECT *, list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
         lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
              THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS fields
       FROM d WHERE trim(line) <> '' AND line <> header),

@@ -140,12 +140,14 @@ def map_thinning_sample(spark: SparkSession, base_dir: str, fraction: float = 0.
                         seed: int = 20240601) -> DataFrame:
     """A reproducible Bernoulli sample of the harmonized rows for map display.
 
-    Each row is kept independently with probability ``fraction``; the same
-    seed over the same input files gives the same sample.  Sampling runs inside
-    the scan stage, with no shuffle.
+    Each row is kept with probability ``fraction``, by a hash of the seed and
+    its place in the input files: however Spark splits the files, the same seed
+    gives the same sample.  Sampling runs inside the scan stage, with no shuffle.
     """
-    return harmonized_rows(spark, base_dir).sample(withReplacement=False, fraction=fraction,
-                                                   seed=seed)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    chosen = F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40))
+    return harmonize(*(read_feed(spark, base_dir, spec).where(chosen).select(*spec.raw_columns)
+                       for spec in (VIIRS, MODIS)))
 
 
 def single_file_output(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -84,17 +84,18 @@ def _successful_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_row_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed file: rows acquired before the file's fetch day minus one.
 
-    The per-row comparison needs the file's day, so the small per-file table
-    is joined to the rows and the late rows counted in the same aggregate.
+    Rows are counted per file and acquisition day first, so that the file's
+    day is joined to a few rows per file, however many the file holds.
     """
     files = _successful_files(spark, base_dir).select("feed", "source_file", "file_day")
-    rows = detections(spark, base_dir).select("feed", "source_file", "acq_date")
+    rows = (detections(spark, base_dir).groupBy("feed", "source_file", "acq_date")
+            .agg(F.count(F.lit(1)).alias("n")))
     joined = rows.join(files, ["feed", "source_file"], "left")
     late = F.col("acq_date") < F.date_sub("file_day", 1)
     return (joined.groupBy("feed", "source_file")
             .agg(F.first("file_day", ignorenulls=True).alias("file_day"),
-                 F.count(F.lit(1)).alias("n_rows"),
-                 F.count(F.when(late, 1)).alias("n_late"),
+                 F.sum("n").alias("n_rows"),
+                 F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("n_late"),
                  F.min("acq_date").alias("min_acq_date"), F.max("acq_date").alias("max_acq_date"))
             .withColumn("n_late", F.when(F.col("file_day").isNotNull(), F.col("n_late"))))
 

@@ -47,7 +47,7 @@ FROM ({REGIONAL}) x GROUP BY region_id, acq_date
 
 
 def _rank_order() -> tuple:
-    return (F.col("total_frp").desc(), (F.col("n_detections") > 0).desc(),
+    return ((F.col("n_detections") > 0).desc(), F.col("total_frp").desc(),
             F.col("region_id").asc())
 
 
@@ -77,7 +77,7 @@ def region_risk_ranking(spark: SparkSession, base_dir: str, top: int = 20) -> Da
 
 
 REGION_RISK_RANKING_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY total_frp DESC, n_detections > 0 DESC, region_id) AS INTEGER)
+SELECT CAST(row_number() OVER (ORDER BY n_detections > 0 DESC, total_frp DESC, region_id) AS INTEGER)
   AS rank, region_id, name, total_frp, n_detections, active_days
 FROM (
   SELECT r.region_id, r.name,
@@ -159,12 +159,13 @@ def region_activity_anomaly(spark: SparkSession, base_dir: str, history: int = 2
     daily = _daily(spark, base_dir).withColumn("ord", F.unix_date("acq_date"))
     first_day = detections(spark, base_dir).agg(F.min("acq_date")).scalar()
     w = Window.partitionBy("region_id").orderBy("ord").rangeBetween(-history, -1)
-    s = F.coalesce(F.sum("n").over(w), F.lit(0))
-    q = F.coalesce(F.sum(F.col("n") * F.col("n")).over(w), F.lit(0))
+    exact = F.col("n").cast("decimal(18,0)")  # squares of large counts exceed a long
+    s = F.coalesce(F.sum(exact).over(w), F.lit(0)).cast("decimal(18,0)")
+    q = F.coalesce(F.sum(exact * exact).over(w), F.lit(0)).cast("decimal(36,0)")
     stats = (daily.withColumns({"s": s, "q": q})
              .where(F.col("ord") - history >= F.unix_date(first_day))
              .where(F.col("n") >= min_count))
-    mean = F.col("s") / F.lit(float(history))
+    mean = F.col("s").cast("double") / F.lit(float(history))
     stddev = F.sqrt((F.lit(history) * F.col("q") - F.col("s") * F.col("s")).cast("double")) \
         / F.lit(float(history))
     out = stats.select("region_id", F.col("acq_date").alias("day"), "n",

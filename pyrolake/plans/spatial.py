@@ -54,7 +54,7 @@ def mask_static_sources(rows: DataFrame, sources: DataFrame) -> tuple[DataFrame,
     active = (F.col("first_seen") <= F.col("_acq_date")) & (
         F.col("last_seen").isNull() | (F.col("last_seen") >= F.col("_acq_date")))
     r_max = _max_radius(sources)
-    common = dict(max_radius_km=r_max, condition=active, broadcast_probe=None)
+    common = dict(max_radius_km=r_max, condition=active, reference=True)
     kept = proximity_join(sources, build, F.col("p_r"), how="left_anti", **common)
     masked = proximity_join(sources, build, F.col("p_r"), how="inner", **common)
     return (kept.drop("b_lat", "b_lon"),
@@ -104,7 +104,7 @@ def static_source_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per static source: detections within its radius (any date), their days and peak frp."""
     sources = _sources(spark, base_dir)
     hits = proximity_join(sources, _det_build(spark, base_dir), F.col("p_r"),
-                          max_radius_km=_max_radius(sources), broadcast_probe=None)
+                          max_radius_km=_max_radius(sources), reference=True)
     per_source = (hits.groupBy("source_id")
                   .agg(F.count(F.lit(1)).alias("n_hits"),
                        F.count_distinct("acq_date").alias("n_days"), F.max("frp").alias("max_frp")))
@@ -136,7 +136,7 @@ def nearest_static_source(spark: SparkSession, base_dir: str,
     """
     sources = _sources(spark, base_dir, radius=search_km)
     build = _det_build(spark, base_dir).withColumn("_rid", F.monotonically_increasing_id())
-    pairs = proximity_join(sources, build, search_km, broadcast_probe=None)
+    pairs = proximity_join(sources, build, search_km, reference=True)
     out = ["feed", "latitude", "longitude", "acq_date", "acq_time", "satellite", "frp"]
     best = F.min_by(F.struct(*out, "source_id", "distance_km"),
                     F.struct("distance_km", "source_id"))
