@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyrolake.functions.confidence import LABEL_SPELLINGS, unicode_trim
 from pyrolake.functions.geo import grid_cell, valid_coordinates
 from pyrolake.plans import sql
+from pyrolake.session import stored
 from pyrolake.tables import detections
 
 
@@ -249,10 +250,17 @@ def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def validate_detections(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rule violations per feed and rule, zero counts included."""
+    """Rule violations per feed and rule, zero counts included.
+
+    Violating rows with the names of their rules, and the rows that pass, are
+    written as two tables.
+    """
     from pyrolake.schemas import MODIS, VIIRS
     from pyrolake.tables import feed_detections, read_feed
 
+    passing, violating = split_valid(detections(spark, base_dir))
+    stored(violating, "violating-detections")
+    stored(passing, "valid-detections")
     parts = []
     for spec in (VIIRS, MODIS):
         rows = feed_detections(read_feed(spark, base_dir, spec), spec)
@@ -267,13 +275,6 @@ def validate_detections(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("feed", "r.rule", "r.violations", "total_rows"))
 
 
-def write_quarantine(df: DataFrame, quarantine_path: str, passing_path: str) -> None:
-    """Write violating rows (with rule names) and passing rows as separate tables."""
-    passing, bad = split_valid(df)
-    bad.write.mode("append").parquet(quarantine_path)
-    passing.write.mode("append").parquet(passing_path)
-
-
 VALIDATE_DETECTIONS_SQL = f"""
 WITH d AS ({sql.DETECTIONS}),
 flags AS (

@@ -18,6 +18,7 @@ from pyrolake.operators.normalize import normalize
 from pyrolake.operators.proximity import proximity_join
 from pyrolake.plans import sql
 from pyrolake.schemas import LAKE_COLUMNS, MODIS, VIIRS
+from pyrolake.session import stored
 from pyrolake.tables import detections, read_feed, read_table
 
 SEARCH_KM = 10.0
@@ -62,18 +63,13 @@ def mask_static_sources(rows: DataFrame, sources: DataFrame) -> tuple[DataFrame,
 
 
 def static_source_mask(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Harmonized rows that are not explained by a known static heat source."""
-    kept, _ = mask_static_sources(harmonized_with_day(spark, base_dir), _sources(spark, base_dir))
-    return kept.select(*LAKE_COLUMNS)
-
+    """Harmonized rows that are not explained by a known static heat source.
 
-def write_static_source_mask(spark: SparkSession, base_dir: str, kept_path: str,
-                             masked_path: str) -> None:
-    """Write the vegetation-fire rows and, as a side table, the masked rows with source_id."""
-    kept, masked = mask_static_sources(harmonized_with_day(spark, base_dir),
-                                       _sources(spark, base_dir))
-    kept.select(*LAKE_COLUMNS).write.mode("append").parquet(kept_path)
-    masked.write.mode("append").parquet(masked_path)
+    The masked rows, with the source that explains them, are written as a side table.
+    """
+    kept, masked = mask_static_sources(harmonized_with_day(spark, base_dir), _sources(spark, base_dir))
+    stored(masked, "masked-detections")
+    return kept.select(*LAKE_COLUMNS)
 
 
 STATIC_SOURCE_MASK_SQL = f"""
