@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyrolake.llm import decontaminate, linededup, packing, quality, simhash
-from pyrolake.llm.common import documents, stored
+from pyrolake.llm.common import documents
+from pyrolake.session import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

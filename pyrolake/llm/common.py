@@ -1,12 +1,10 @@
-"""Reading documents and storing intermediate tables, shared by the text operators."""
+"""Reading documents, shared by the text operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyrolake.session import work_dir
-
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/documents.parquet")
@@ -16,14 +14,3 @@ def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     """``doc_id`` as long and ``text`` with NULL read as the empty text; of other columns only ``more``."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *more)
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, so that it is computed once.
-
-    The folder outlives the executor that wrote it: a lost executor costs the
-    reading stage only, never the work that led to the table.
-    """
-    path = work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
