@@ -24,6 +24,8 @@ GIVEN_RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block"
 # The support also bounds how many rules there can be.
 MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.6
+# Bad pages that must have a combination at least; with fewer it may be chance.
+MIN_PAGES = 20
 
 _BAD = "bad page"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -68,9 +70,11 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
     """
     baskets = labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(_BAD)))
                               .otherwise(F.col("tokens")).alias("items"))
-    if baskets.isEmpty():
+    n_pages = baskets.count()
+    if n_pages < MIN_PAGES:
         return []
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    support = max(min_support, MIN_PAGES / n_pages)
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     found = (model.associationRules.where(F.array_contains("consequent", _BAD))
              .select("antecedent", "confidence").collect())
     rules: list[tuple[frozenset[str], float]] = []
