@@ -1,21 +1,28 @@
-"""Near-duplicate embedding vectors by sorted projection passes.
+"""Near-duplicate embedding vectors by random cells.
 
-In each pass a vector gets a string of sign bits from random projections.
-Sorted by that string, similar vectors tend to stand close together, and each
-is compared with a fixed number of followers.  A pair that one pass separates
-early meets in another.  Verified pairs of all passes are united into groups.
+Vectors are dealt into cells of about a thousand, each around a vector drawn
+from the table, and compared with all others of their cell.  Dense regions get
+as many more cells as they hold vectors, and are told apart by what is left
+after subtracting their mean.  A pair that one deal separates meets in another.
+How many deals that takes depends on the number of vectors and how dense they
+lie, so it is measured: deals are added until they bring together all but one
+in a thousand of made-up pairs that are just similar enough and lie in the
+densest direction.  A table of one cell is compared whole.
 
-Windows see only some partners of a vector in a large group, so the number of
-links is counted afterwards: inside each group, in blocks of bounded size, by
-exact cosines.  Vectors that are equal byte for byte are compared once.
+The number of links is counted afterwards: inside each group, in blocks of
+bounded size, by exact cosines.  Vectors that are equal byte for byte are
+compared once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,20 +31,23 @@ from pyrolake.operators.components import component_stars
 from pyrolake.session import stored
 
 MIN_COSINE = 0.9
-PASSES = 24
-FOLLOWERS = 32
+CELL_VECTORS = 1_024
+BRANCHES = 64
+PROBES = 4_096
+DEALS_AT_ONCE = 4
+MISSED = 0.001
 BLOCK_VECTORS = 2_048
 
 
 def _unit_rows(column: pa.Array) -> np.ndarray:
     """Vectors of one length as rows of length one, in double precision."""
-    rows = np.array(column.to_pylist(), dtype=np.float64)
+    rows = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def _by_size(column: pa.Array) -> Iterator[np.ndarray]:
     """Rows whose vectors have the same number of components; others have no cosine."""
-    sizes = np.array([len(v) for v in column], dtype=np.int64)
+    sizes = pc.list_value_length(column).to_numpy(zero_copy_only=False)
     for size in np.unique(sizes):
         yield np.flatnonzero(sizes == size)
 
@@ -59,42 +69,123 @@ def _marked(vectors: DataFrame) -> DataFrame:
         read, "vec_id long, vector array<double>, same binary")
 
 
-def similar_pairs(distinct: DataFrame, min_cosine: float, passes: int, followers: int) -> DataFrame:
-    """(src, dst) ids of pairs found with at least ``min_cosine``."""
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@dataclass
+class Branch:
+    """Splits vectors among directions from a centre; ``below`` has the branch or the cell's number for each."""
+
+    centre: np.ndarray
+    directions: np.ndarray
+    below: list[Branch | int]
+
+    def nearest(self, rows: np.ndarray) -> np.ndarray:
+        return ((rows - self.centre) @ self.directions.T).argmax(axis=1)
+
+    def cells(self, rows: np.ndarray) -> np.ndarray:
+        side = self.nearest(rows)
+        found = np.empty(len(rows), dtype=np.int64)
+        order = np.argsort(side, kind="stable")
+        for at in np.split(order, np.flatnonzero(np.diff(side[order])) + 1) if len(rows) else []:
+            below = self.below[side[at[0]]]
+            found[at] = below if isinstance(below, int) else below.cells(rows[at])
+        return found
+
+
+def grow(pivots: np.ndarray, first: int = 0) -> tuple[Branch | int, int]:
+    """Branches with about one cell for each pivot, numbered from ``first``, and the next free number."""
+    away = pivots - pivots.mean(axis=0)
+    away = away[np.linalg.norm(away, axis=1) > 1e-6][:BRANCHES]
+    if len(away) < 2:
+        return first, first + 1
+    branch = Branch(pivots.mean(axis=0), away / np.linalg.norm(away, axis=1, keepdims=True), [])
+    side = branch.nearest(pivots)
+    for k in range(len(away)):
+        inside = pivots[side == k]
+        below, first = grow(inside, first) if 1 < len(inside) < len(pivots) else (first, first + 1)
+        branch.below.append(below)
+    return branch, first
+
+
+def plan_deals(pool: np.ndarray, n_cells: int, min_cosine: float) -> list[Branch]:
+    """As many deals into ``n_cells`` cells as similar pairs need to meet; ``pool`` is a random part of the vectors."""
+    rng = np.random.default_rng(len(pool))
+    ones = pool[:PROBES]
+    cosines = ones @ ones.T
+    cosines[cosines >= min_cosine] = -1
+    others = ones[cosines.argmax(axis=1)]
+    others = others - (others * ones).sum(axis=1, keepdims=True) * ones + rng.normal(size=ones.shape) * 1e-6
+    others *= np.sqrt(1 - min_cosine ** 2) / np.linalg.norm(others, axis=1, keepdims=True)
+    others += min_cosine * ones
+    apart, deals = np.ones(len(ones), dtype=bool), []
+    while apart.mean() > MISSED:
+        deal, _ = grow(pool[rng.choice(len(pool), min(n_cells, len(pool)), replace=False)])
+        if isinstance(deal, int):  # all pivots point the same way
+            return []
+        deals.append(deal)
+        apart &= deal.cells(ones) != deal.cells(others)
+    return deals
+
+
+def linked(unit: np.ndarray, min_cosine: float) -> np.ndarray:
+    """For each row the first row that it is linked with, directly or through others."""
+    group = np.arange(len(unit))
+    for a in range(0, len(unit), CELL_VECTORS):
+        near = unit[a:a + CELL_VECTORS] @ unit[a:].T >= min_cosine
+        for i in np.flatnonzero(near.sum(axis=1) > 1):
+            groups = group[a:][near[i]]
+            if (groups != groups[0]).any():
+                groups = np.unique(np.append(groups, group[a + i]))
+                group[np.isin(group, groups)] = groups[0]
+    return group
+
+
+def similar_pairs(distinct: DataFrame, min_cosine: float) -> DataFrame:
+    """(src, dst) ids that join all vectors linked by at least ``min_cosine``, directly or through others."""
+    deals: dict[int, list[Branch]] = {}
+    size = F.size("vector")
+    for width, n in distinct.groupBy(size).count().where(F.col("count") > 2 * CELL_VECTORS).collect():
+        n_cells = -(-n // CELL_VECTORS)
+        share = min(1.0, 1.2 * (PROBES + 4 * n_cells) / n)
+        pool = distinct.where(size == width).sample(share, seed=1).select("vector").toArrow().column(0)
+        pool = _unit_rows(pool.combine_chunks())
+        if planned := plan_deals(np.random.default_rng(width).permutation(pool), n_cells, min_cosine):
+            deals[width] = planned
+    found = [stored(_pairs_of_deals(distinct, min_cosine, {width: d[k:k + DEALS_AT_ONCE] for width, d in deals.items()},
+                                    whole=k == 0), "vector-pairs")
+             for k in range(0, max([1, *map(len, deals.values())]), DEALS_AT_ONCE)]
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
+def _pairs_of_deals(distinct: DataFrame, min_cosine: float, deals: dict[int, list[Branch]], whole: bool) -> DataFrame:
+    """Pairs that some deals bring together; with ``whole``, vectors of lengths without deals are one cell."""
+    shared = distinct.sparkSession.sparkContext.broadcast(deals)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in _by_size(batch.column("vector")):
                 part = batch.take(pa.array(at))
                 rows = _unit_rows(part.column("vector"))
-                for turn in range(passes):
-                    planes = np.random.default_rng([turn, rows.shape[1]]).normal(size=(rows.shape[1], 64))
-                    order = np.packbits(rows @ planes > 0, axis=1).view(">u8").ravel().astype(np.uint64)
+                width = rows.shape[1]
+                for turn, branch in enumerate(shared.value.get(width, [None] * whole)):
+                    cells = branch.cells(rows) if branch else np.zeros(len(at), dtype=np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), turn, dtype=np.int32)),
-                         pa.array((order ^ np.uint64(1 << 63)).view(np.int64)), *part.columns],
-                        ["turn", "place", "vec_id", "vector"])
+                        [pa.array(np.full(len(at), width)), pa.array(cells << 16 | turn), *part.columns],
+                        ["width", "key", "vec_id", "vector"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            joined = table.to_batches()[0] if table.num_rows else batch
-            fresh = 0 if held is None else held.num_rows
-            ids, turns = joined.column("vec_id").to_numpy(), joined.column("turn").to_numpy()
-            for at in _by_size(joined.column("vector")):
-                rows = _unit_rows(joined.column("vector").take(pa.array(at)))
-                for step in range(1, min(followers, len(at) - 1) + 1):
-                    near = np.einsum("ij,ij->i", rows[:-step], rows[step:]) >= min_cosine
-                    near &= (turns[at[:-step]] == turns[at[step:]]) & (at[step:] >= fresh)
-                    if near.any():
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(ids[at[:-step][near]]), pa.array(ids[at[step:][near]])], ["src", "dst"])
-            held = joined.slice(max(0, joined.num_rows - followers))
-
-    placed = distinct.select("vec_id", "vector").mapInArrow(
-        project, "turn int, place long, vec_id long, vector array<double>")
-    return (placed.repartitionByRange("turn", "place").sortWithinPartitions("turn", "place", "vec_id")
-            .mapInArrow(compare, "src long, dst long").distinct())
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        rows = rows.combine_chunks()
+        ids, vectors = rows.column("vec_id").to_numpy(), rows.column("vector").chunk(0)
+        src, dst = [], []
+        for at in _by_size(vectors):
+            first = linked(_unit_rows(vectors.take(pa.array(at))), min_cosine)
+            joined = np.flatnonzero(first != np.arange(len(at)))
+            src.append(ids[at[joined]])
+            dst.append(ids[at[first[joined]]])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))], ["src", "dst"])
+
+    dealt = distinct.select("vec_id", "vector").mapInArrow(
+        deal, "width long, key long, vec_id long, vector array<double>")
+    return (dealt.repartition("width", "key").sortWithinPartitions("key", "width")
+            .mapInArrow(_each_key(compare), "src long, dst long"))
 
 
 def _each_key(decide: Callable[[pa.Table], pa.RecordBatch]):
@@ -146,8 +237,7 @@ def count_links(grouped: DataFrame, min_cosine: float) -> DataFrame:
             .groupBy("vec_id").agg(F.sum("partners").alias("partners")))
 
 
-def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int = PASSES,
-                    followers: int = FOLLOWERS) -> DataFrame:
+def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
 
     Vectors that are NULL, zero or hold NULL, infinite or NaN components, and
@@ -158,7 +248,7 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes:
     distinct = stored(usable.groupBy("same").agg(
         F.min(F.struct("vec_id", "vector")).alias("first"), F.count(F.lit(1)).alias("copies"))
         .select("same", "first.*", "copies"), "distinct-vectors")
-    stars = component_stars(similar_pairs(distinct, min_cosine, passes, followers))
+    stars = component_stars(similar_pairs(distinct, min_cosine))
     grouped = stored(distinct.join(stars, F.col("vec_id") == F.col("id"), "left")
                      .withColumn("component", F.coalesce("component", "vec_id")).drop("id"), "vector-groups")
     counted = count_links(grouped.select("vec_id", "vector", "copies", "component"), min_cosine)

@@ -34,5 +34,22 @@ def test_groups_and_links(spark, monkeypatch):
     assert got == wanted
 
 
+def test_pairs_inside_a_dense_region(spark):
+    rng = np.random.default_rng(6)
+    center = rng.normal(size=64)
+    dense = center + rng.normal(size=(9_000, 64)) * 0.5  # about 0.8 alike
+    rows = np.concatenate([dense, rng.normal(size=(3_000, 64))])
+    pairs = rows[::20] + rng.normal(size=(600, 64)) * 0.3
+    unit = np.concatenate([rows, pairs])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(unit.tolist())], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vectors.similar_vectors(frame.repartition(4)).collect()}
+    wanted = near.sum(axis=1) - 1
+    found = np.array([got[i] for i in range(len(unit))])
+    assert (found <= wanted).all()
+    assert found.sum() >= 0.995 * wanted.sum() > 1_000
+
+
 def test_no_vectors(spark):
     assert vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
