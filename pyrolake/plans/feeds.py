@@ -12,9 +12,9 @@ from pyrolake.operators.normalize import (
     harmonize, normalize_modis, normalize_viirs, to_lake_layout, union_by_name,
 )
 from pyrolake.plans import sql
-from pyrolake.schemas import BRIGHTNESS_COLUMNS, LAKE_COLUMNS, LAKE_SCHEMA, MODIS, VIIRS
+from pyrolake.schemas import BRIGHTNESS_COLUMNS, LAKE_COLUMNS, MODIS, VIIRS
 from pyrolake.session import work_dir
-from pyrolake.sources.lake import append_parquet, read_lake
+from pyrolake.sources.lake import append_to_lake, read_lake
 from pyrolake.tables import read_feed
 
 
@@ -31,7 +31,7 @@ def publish_harmonized(spark: SparkSession, base_dir: str, lake_path: str) -> Da
     written.  The lake stays typed: appends whose types differ are refused.
     """
     batch = harmonized_rows(spark, base_dir)
-    append_parquet(batch, lake_path, expected_schema=LAKE_SCHEMA)
+    append_to_lake(batch, lake_path)
     return read_lake(spark, lake_path)
 
 

@@ -16,17 +16,25 @@ from pyrolake.schemas import LAKE_SCHEMA, MODIS, VIIRS
 from pyrolake.sources.csv import stream_csv
 
 
+def normalized_stream(spark: SparkSession, landing: dict[str, str],
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Both feeds' landing folders as one stream in the lake layout.
+
+    ``landing`` maps feed name (VIIRS, MODIS) to its landing folder.
+    """
+    feeds = (normalize(stream_csv(spark, landing[spec.name], spec.raw_schema, max_files_per_trigger), spec)
+             for spec in (VIIRS, MODIS))
+    return union_by_name(*map(to_lake_layout, feeds))
+
+
 def run_incremental_ingest(spark: SparkSession, landing: dict[str, str], lake_path: str,
                            checkpoint_path: str) -> DataFrame:
     """Process every file available now in both landing folders, then stop.
 
-    ``landing`` maps feed name (VIIRS, MODIS) to its landing folder.  The lake
-    path must not be shared with batch appends: the file sink keeps its own
+    The lake path must not be shared with batch appends: the file sink keeps its own
     commit log there.  Returns the lake as read back.
     """
-    viirs = to_lake_layout(normalize(stream_csv(spark, landing["VIIRS"], VIIRS.raw_schema), VIIRS))
-    modis = normalize(stream_csv(spark, landing["MODIS"], MODIS.raw_schema), MODIS)
-    query = (union_by_name(viirs, modis).writeStream.format("parquet")
+    query = (normalized_stream(spark, landing).writeStream.format("parquet")
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True)
              .start(lake_path))
