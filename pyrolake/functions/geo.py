@@ -50,16 +50,3 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     dl = F.radians(as_col(lon2) - as_col(lon1))
     h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
-
-
-def lon_span_degrees(lat, distance_km: float) -> Column:
-    """Longitude degrees that ``distance_km`` can cover at a latitude.
-
-    Uses the smallest cosine over the latitude band reachable within the
-    distance; near the poles the span is the whole circle.
-    """
-    reach = distance_km / KM_PER_DEGREE
-    worst = F.least(F.abs(as_col(lat)) + F.lit(reach), F.lit(90.0))
-    cos = F.cos(F.radians(worst))
-    return F.when(cos * KM_PER_DEGREE * 360.0 <= distance_km, F.lit(360.0)) \
-        .otherwise(F.least(F.lit(360.0), F.lit(distance_km) / (cos * F.lit(KM_PER_DEGREE))))
