@@ -117,7 +117,7 @@ WITH hdr AS (SELECT l.fetch_id, {_clean('l.text')} AS header,
 d AS (SELECT l.fetch_id, l.file_name, l.line_no, l.text, {_clean('l.text')} AS line, h.names, h.header
       FROM feed_lines l JOIN hdr h ON h.fetch_id = l.fetch_id
       WHERE l.line_no > 0 AND h.feed = '{spec.name}'),
-k AS (SELECT *, list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+k AS (SELECT *, list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"[^,]*|[^,]*)', 1),
         lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
              THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS fields
       FROM d WHERE trim(line) <> '' AND line <> header),
@@ -132,7 +132,8 @@ FROM b
 """
 
 
-def _typed_sql(spec: FeedSpec) -> str:
+def typed_sql(spec: FeedSpec) -> str:
+    """Statement of one feed's good lines as typed rows."""
     cols = []
     for field in spec.raw_schema.fields:
         v = f"NULLIF(v_{field.name}, '')"
@@ -143,8 +144,8 @@ def _typed_sql(spec: FeedSpec) -> str:
             f"FROM ({_classified_sql(spec)}) c WHERE reason IS NULL")
 
 
-PARSE_VIIRS_LINES_SQL = _typed_sql(VIIRS)
-PARSE_MODIS_LINES_SQL = _typed_sql(MODIS)
+PARSE_VIIRS_LINES_SQL = typed_sql(VIIRS)
+PARSE_MODIS_LINES_SQL = typed_sql(MODIS)
 QUARANTINE_BAD_LINES_SQL = " UNION ALL ".join(
     f"SELECT fetch_id, file_name, CAST(line_no AS INTEGER) AS line_no, text, reason "
     f"FROM ({_classified_sql(spec)}) c WHERE reason IS NOT NULL" for spec in (VIIRS, MODIS))
