@@ -62,16 +62,13 @@ def reach_keys(lat: Column, lon: Column, radius_km: Column | float, cell: float)
         lat_cells, lambda a: F.transform(lon_cells, lambda b: F.struct(a.alias("kl"), b.alias("ko")))))
 
 
-def _time_buckets(t: Column, tolerance: float, reach: bool) -> Column:
-    if reach:
-        return F.sequence(F.floor((t - F.lit(tolerance)) / F.lit(tolerance)).cast("long"),
-                          F.floor((t + F.lit(tolerance)) / F.lit(tolerance)).cast("long"))
+def _time_bucket(t: Column, tolerance: float) -> Column:
     return F.floor(t / F.lit(tolerance)).cast("long")
 
 
 def proximity_join(probe: DataFrame, build: DataFrame, radius_km, *,
                    cell: float | None = None, max_radius_km: float | None = None,
-                   time_tolerance: float | None = None, how: str = "inner",
+                   time_tolerance: float | None = None, later: bool = False, how: str = "inner",
                    condition: Column | None = None,
                    reference: bool = False) -> DataFrame:
     """Pairs of probe and build rows within ``radius_km`` (and time tolerance).
@@ -81,10 +78,11 @@ def proximity_join(probe: DataFrame, build: DataFrame, radius_km, *,
     provides ``b_lat``, ``b_lon`` (and ``b_t``).  ``radius_km`` is a number or
     a probe-side Column (a per-row radius); ``max_radius_km`` bounds it for
     the cell size.  Times are numbers (minutes or days); ``time_tolerance`` is
-    the largest allowed absolute difference.  Rows with NULL coordinates (or
-    time) match nothing.  ``how`` is ``inner``, ``left_semi`` or
-    ``left_anti`` (left being the build side for the last two, which then
-    keep build rows with or without a partner).
+    the largest allowed absolute difference.  With ``later``, build rows may not be
+    earlier than the probe row, so a set joined with itself looks each pair up from one side
+    only unless both times are equal.  Rows with NULL coordinates (or
+    time) match nothing.  ``how`` is ``inner``, ``left`` (which also keeps build rows without
+    a partner), ``left_semi`` or ``left_anti`` (build rows with or without a partner).
 
     ``condition`` adds a test over columns of both sides.
 
@@ -105,13 +103,15 @@ def proximity_join(probe: DataFrame, build: DataFrame, radius_km, *,
                                    c)))
     expanded = expanded.withColumns({"_kl": F.col("_k.kl"), "_ko": F.col("_k.ko")}).drop("_k")
     bl, bo = point_key(F.col("b_lat"), F.col("b_lon"), c)
-    # an anti join must keep build rows that cannot match (NULL keys never do)
-    keyed_build = (build if how == "left_anti" else build.where(build_ok)) \
+    # these joins must keep build rows that cannot match (NULL keys never do)
+    keyed_build = (build if how in ("left", "left_anti") else build.where(build_ok)) \
         .withColumns({"_kl": bl, "_ko": bo})
     keys = ["_kl", "_ko"]
     if timed:
-        expanded = expanded.withColumn("_kt", F.explode(_time_buckets(F.col("p_t"), time_tolerance, True)))
-        keyed_build = keyed_build.withColumn("_kt", _time_buckets(F.col("b_t"), time_tolerance, False))
+        first = F.col("p_t") if later else F.col("p_t") - F.lit(time_tolerance)
+        expanded = expanded.withColumn("_kt", F.explode(F.sequence(
+            _time_bucket(first, time_tolerance), _time_bucket(F.col("p_t") + F.lit(time_tolerance), time_tolerance))))
+        keyed_build = keyed_build.withColumn("_kt", _time_bucket(F.col("b_t"), time_tolerance))
         keys.append("_kt")
     # Data-sized sides are sort-merge joined: a hot cell's rows are streamed and
     # spilled rather than built into one in-memory hash table, and adaptive
@@ -122,7 +122,8 @@ def proximity_join(probe: DataFrame, build: DataFrame, radius_km, *,
     dist = haversine_km(keyed_build["b_lat"], keyed_build["b_lon"], right["p_lat"], right["p_lon"])
     exact = dist <= r
     if timed:
-        exact = exact & (F.abs(keyed_build["b_t"] - right["p_t"]) <= F.lit(time_tolerance))
+        apart = keyed_build["b_t"] - right["p_t"]
+        exact = exact & apart.between(F.lit(0.0 if later else -time_tolerance), F.lit(time_tolerance))
     if condition is not None:
         exact = exact & condition
     joined = keyed_build.join(right, [*cond, exact], how)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyrolake.functions.confidence import LABEL_SPELLINGS, unicode_trim
 from pyrolake.functions.geo import grid_cell, valid_coordinates
 from pyrolake.plans import sql
-from pyrolake.session import stored
-from pyrolake.tables import detections
+from pyrolake.session import work_dir
+from pyrolake.tables import FEED_TABLES, detections
 
 
 def placed_cells(df: DataFrame) -> DataFrame:
@@ -242,37 +242,22 @@ def flag_violations(df: DataFrame) -> DataFrame:
     return df.withColumn("violations", names)
 
 
-def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows passing every rule, violating rows with their rule names)."""
-    flagged = flag_violations(df)
-    return (flagged.where(F.size("violations") == 0).drop("violations"),
-            flagged.where(F.size("violations") > 0))
-
-
-def validate_detections(spark: SparkSession, base_dir: str) -> DataFrame:
+def validate_detections(spark: SparkSession, base_dir: str, tables_path: str | None = None) -> DataFrame:
     """Rule violations per feed and rule, zero counts included.
 
-    Violating rows with the names of their rules, and the rows that pass, are
-    written as two tables.
+    All rows are written below ``tables_path``, those that pass every rule to ``passes=true`` and
+    the others, with the names of the rules they break, to ``passes=false``.  By default
+    that is a new folder ``validated-detections-...`` below the session's checkpoint folder.
     """
-    from pyrolake.schemas import MODIS, VIIRS
-    from pyrolake.tables import feed_detections, read_feed
-
-    passing, violating = split_valid(detections(spark, base_dir))
-    stored(violating, "violating-detections")
-    stored(passing, "valid-detections")
-    parts = []
-    for spec in (VIIRS, MODIS):
-        rows = feed_detections(read_feed(spark, base_dir, spec), spec)
-        checks = rule_checks(rows)
-        counts = rows.agg(F.count(F.lit(1)).alias("total_rows"),
-                          *[F.count(F.when(c, 1)).alias(n) for n, c in checks.items()])
-        stacked = F.explode(F.array(*[
-            F.struct(F.lit(n).alias("rule"), F.col(n).alias("violations")) for n in RULES]))
-        parts.append(counts.select(F.lit(spec.name).alias("feed"), stacked.alias("r"),
-                                   "total_rows"))
-    return (parts[0].unionByName(parts[1])
-            .select("feed", "r.rule", "r.violations", "total_rows"))
+    path = tables_path or work_dir(spark, "validated-detections")
+    flagged = flag_violations(detections(spark, base_dir)).withColumn("passes", F.size("violations") == 0)
+    flagged.write.partitionBy("passes").parquet(path)
+    broken = [F.count(F.when(F.array_contains("violations", rule), 1)).alias(rule) for rule in RULES]
+    counts = (spark.read.schema(flagged.schema).parquet(path).groupBy("feed")
+              .agg(F.count(F.lit(1)).alias("total_rows"), *broken))
+    found = spark.createDataFrame([(name,) for name in FEED_TABLES], "feed string").join(counts, "feed", "left").fillna(0)
+    rules = F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("violations")) for n in RULES]))
+    return found.select("feed", rules.alias("r"), "total_rows").select("feed", "r.rule", "r.violations", "total_rows")
 
 
 VALIDATE_DETECTIONS_SQL = f"""

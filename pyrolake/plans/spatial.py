@@ -15,10 +15,10 @@ from pyrolake.functions.geo import KM_PER_DEGREE
 from pyrolake.functions.time import acquisition_datetime, date_to_epoch
 from pyrolake.operators.components import connected_components
 from pyrolake.operators.normalize import normalize
-from pyrolake.operators.proximity import proximity_join
+from pyrolake.operators.proximity import cell_degrees, proximity_join
 from pyrolake.plans import sql
 from pyrolake.schemas import LAKE_COLUMNS, MODIS, VIIRS
-from pyrolake.session import stored
+from pyrolake.session import stored, work_dir
 from pyrolake.tables import detections, read_feed, read_table
 
 SEARCH_KM = 10.0
@@ -45,30 +45,34 @@ def harmonized_with_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return v.select(*cols).unionByName(m.select(*cols))
 
 
-def mask_static_sources(rows: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows away from every source active on their day, masked rows with source_id).
+def mask_static_sources(rows: DataFrame, sources: DataFrame, masked_path: str) -> DataFrame:
+    """The rows away from every source active on their day; the others are written to ``masked_path``.
 
     ``rows`` carries latitude, longitude and ``_acq_date``; ``sources`` the
-    columns of :func:`_sources`.  Rows with NULL coordinates are kept.
+    columns of :func:`_sources`.  Rows with NULL coordinates are kept.  A masked row
+    is written once, with the ``source_id`` of the nearest source that explains it and its distance.
     """
-    build = rows.withColumns({"b_lat": F.col("latitude"), "b_lon": F.col("longitude")})
+    build = rows.withColumns({"b_lat": F.col("latitude"), "b_lon": F.col("longitude"),
+                              "_row": F.monotonically_increasing_id()})
     active = (F.col("first_seen") <= F.col("_acq_date")) & (
         F.col("last_seen").isNull() | (F.col("last_seen") >= F.col("_acq_date")))
-    r_max = _max_radius(sources)
-    common = dict(max_radius_km=r_max, condition=active, reference=True)
-    kept = proximity_join(sources, build, F.col("p_r"), how="left_anti", **common)
-    masked = proximity_join(sources, build, F.col("p_r"), how="inner", **common)
-    return (kept.drop("b_lat", "b_lon"),
-            masked.select(*rows.columns, "source_id", "distance_km"))
+    flagged = stored(proximity_join(sources, build, F.col("p_r"), max_radius_km=_max_radius(sources), how="left",
+                                    condition=active, reference=True)
+                     .select(*rows.columns, "_row", "source_id", "distance_km"), "flagged-detections")
+    (flagged.where("source_id is not null").groupBy("_row")
+     .agg(F.min_by(F.struct(*rows.columns, "source_id", "distance_km"), F.struct("distance_km", "source_id")).alias("r"))
+     .select("r.*").write.parquet(masked_path))
+    return flagged.where("source_id is null").select(*rows.columns)
 
 
-def static_source_mask(spark: SparkSession, base_dir: str) -> DataFrame:
+def static_source_mask(spark: SparkSession, base_dir: str, masked_path: str | None = None) -> DataFrame:
     """Harmonized rows that are not explained by a known static heat source.
 
-    The masked rows, with the source that explains them, are written as a side table.
+    The masked rows, with the source that explains them, are written to ``masked_path``, by
+    default a new folder ``masked-detections-...`` below the session's checkpoint folder.
     """
-    kept, masked = mask_static_sources(harmonized_with_day(spark, base_dir), _sources(spark, base_dir))
-    stored(masked, "masked-detections")
+    kept = mask_static_sources(harmonized_with_day(spark, base_dir), _sources(spark, base_dir),
+                               masked_path or work_dir(spark, "masked-detections"))
     return kept.select(*LAKE_COLUMNS)
 
 
@@ -231,7 +235,11 @@ _OFFSET = 1 << 16
 
 
 def event_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct (latitude, longitude, acq_date) nodes with their row count, frp and block."""
+    """Distinct (latitude, longitude, acq_date) nodes with their row count, frp and block.
+
+    A block is a 1 km cell on consecutive days with nodes, all linked by construction.  It is
+    named by a number for its cell and first day.
+    """
     nodes = (detections(spark, base_dir)
              .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
              .groupBy("latitude", "longitude", "acq_date")
@@ -239,26 +247,31 @@ def event_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     cl = F.floor(F.col("latitude") / F.lit(_CELL_DEG)).cast("long")
     co = F.floor(F.col("longitude") / F.lit(_CELL_DEG)).cast("long")
     day = F.unix_date("acq_date").cast("long")
-    block = ((day + _OFFSET) * (2 * _OFFSET) + cl + _OFFSET) * (2 * _OFFSET) + co + _OFFSET
-    return nodes.withColumns({"block": block, "day": day})
+    nodes = stored(nodes.withColumns({"cell": (cl + _OFFSET) * (2 * _OFFSET) + co + _OFFSET, "day": day}), "event-nodes")
+    # a cell has at most one row a day here
+    in_order = Window.partitionBy("cell").orderBy("day")
+    begins = F.when(F.col("day") - F.lag("day").over(in_order) == 1, None).otherwise(F.col("day"))
+    runs = (nodes.select("cell", "day").distinct().withColumn("begins", begins)
+            .withColumn("begins", F.last("begins", ignorenulls=True).over(in_order)))
+    block = (F.col("begins") + _OFFSET) * (4 * _OFFSET * _OFFSET) + F.col("cell")
+    return stored(nodes.join(runs, ["cell", "day"]).withColumn("block", block).drop("cell", "begins"), "event-blocks")
 
 
 def event_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nodes with the connected component (a block id) of their fire event.
 
-    Nodes are first grouped into blocks (1 km cell and day) that are
-    connected by construction, and consecutive days of one cell are linked
-    directly; only node pairs from different blocks are tested by the
-    distance join, and each such pair contributes just one block edge after a
-    map-side distinct.  Components are then found on the block graph.
+    Only node pairs from different blocks are tested by the distance join, and
+    each such pair contributes just one block edge after a map-side distinct.
+    Components are then found on the block graph.
     """
     nodes = event_nodes(spark, base_dir)
     probe = nodes.select(F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"),
                          F.col("day").alias("p_t"), F.col("block").alias("p_block"))
     build = nodes.select(F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
                          F.col("day").alias("b_t"), F.col("block").alias("b_block"))
-    pairs = proximity_join(probe, build, LINK_KM, time_tolerance=1.0,
-                           condition=F.col("p_block") < F.col("b_block"))
+    once = (F.col("b_t") > F.col("p_t")) | (F.col("b_block") > F.col("p_block"))
+    pairs = proximity_join(probe, build, LINK_KM, cell=cell_degrees(2 * LINK_KM), time_tolerance=1.0, later=True,
+                           condition=(F.col("p_block") != F.col("b_block")) & once)
     edges = pairs.select(F.col("p_block").alias("src"), F.col("b_block").alias("dst")).distinct()
     blocks = nodes.select(F.col("block").alias("id")).distinct()
     labels = connected_components(blocks, edges)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pyrolake.operators.components import connected_components
 from pyrolake.operators.proximity import proximity_join
-from pyrolake.plans import spatial
+from pyrolake.plans import activity, spatial
+from pyrolake.tables import detections
 from tests.conftest import data_dir
 
 
@@ -39,19 +40,54 @@ def brute_events(nodes):
     groups = {}
     for i, n in enumerate(nodes):
         groups.setdefault(find(i), []).append(n)
-    return {min(g, key=lambda n: (n[2], n[0], n[1])): len(g) for g in groups.values()}
-
-
-def test_fire_events_match_brute_force(spark):
-    base = data_dir("sf0.001")
-    got = {(r.event_lat, r.event_lon, r.event_date): r.n_nodes
-           for r in spatial.fire_event_clusters(spark, base).collect()}
-    det = spark.read.parquet(f"{base}/viirs_detections.parquet").select("latitude", "longitude", "acq_date") \
-        .unionByName(spark.read.parquet(f"{base}/modis_detections.parquet").select("latitude", "longitude", "acq_date")) \
-        .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).distinct().collect()
-    nodes = sorted((r.latitude, r.longitude, r.acq_date) for r in det)
-    expected = brute_events(nodes)
-    assert got == expected
+    return {min(g, key=lambda n: (n[2], n[0], n[1])): g for g in groups.values()}
+
+
+@pytest.fixture(scope="module")
+def events(spark):
+    """Nodes of each event of the smallest data set, by the event's first node."""
+    det = spark.read.parquet(*(f"{data_dir('sf0.001')}/{t}_detections.parquet" for t in ("viirs", "modis"))) \
+        .select("latitude", "longitude", "acq_date").dropna().distinct().collect()
+    return brute_events(sorted((r.latitude, r.longitude, r.acq_date) for r in det))
+
+
+def test_fire_events_match_brute_force(spark, events):
+    got = {(r.event_lat, r.event_lon, r.event_date): (r.n_nodes, r.first_day, r.last_day)
+           for r in spatial.fire_event_clusters(spark, data_dir("sf0.001")).collect()}
+    assert got == {k: (len(g), min(n[2] for n in g), max(n[2] for n in g)) for k, g in events.items()}
+
+
+def test_daily_growth_matches_brute_force(spark, events):
+    got = {(r.event_lat, r.event_lon, r.event_date, r.day): r
+           for r in spatial.event_daily_growth(spark, data_dir("sf0.001")).collect()}
+    wanted = {(*k, day): [n for n in g if n[2] == day] for k, g in events.items() for day in {n[2] for n in g}}
+    assert set(got) == set(wanted)
+    for key, nodes in wanted.items():
+        row = got[key]
+        assert (row.n_nodes, row.cum_nodes) == (len(nodes), sum(n[2] <= key[3] for n in events[key[:3]]))
+        assert row.centroid_lat == pytest.approx(sum(n[0] for n in nodes) / len(nodes))
+        assert row.centroid_lon == pytest.approx(sum(n[1] for n in nodes) / len(nodes))
+
+
+def test_both_outputs_of_the_source_mask_hold_every_row_once(spark, tmp_dir):
+    base = data_dir("sf0.01")
+    kept = spatial.static_source_mask(spark, base, f"{tmp_dir}/masked")
+    masked = spark.read.parquet(f"{tmp_dir}/masked")
+    assert masked.count() > 50 and masked.where("source_id is null or distance_km is null").count() == 0
+    rows = spatial.harmonized_with_day(spark, base).select(*kept.columns)
+    both = kept.unionByName(masked.select(*kept.columns))
+    assert both.count() == rows.count() and both.exceptAll(rows).count() == 0
+
+
+def test_both_outputs_of_validation_hold_every_row_once(spark, tmp_dir):
+    base = data_dir("sf0.01")
+    counts = activity.validate_detections(spark, base, f"{tmp_dir}/checked").collect()
+    passing, failing = (spark.read.parquet(f"{tmp_dir}/checked/passes={p}") for p in ("true", "false"))
+    rows = detections(spark, base)
+    both = passing.unionByName(failing).select(*rows.columns)
+    assert both.count() == rows.count() and both.exceptAll(rows).count() == 0
+    assert passing.where(F.size("violations") > 0).count() == 0
+    assert failing.select(F.sum(F.size("violations"))).first()[0] == sum(r.violations for r in counts) > 100
 
 
 def test_events_chain_across_days_cells_and_antimeridian(spark):
