@@ -270,7 +270,7 @@ def event_components(spark: SparkSession, base_dir: str) -> DataFrame:
     build = nodes.select(F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
                          F.col("day").alias("b_t"), F.col("block").alias("b_block"))
     once = (F.col("b_t") > F.col("p_t")) | (F.col("b_block") > F.col("p_block"))
-    pairs = proximity_join(probe, build, LINK_KM, cell=cell_degrees(2 * LINK_KM), time_tolerance=1.0, later=True,
+    pairs = proximity_join(probe, build, LINK_KM, cell=cell_degrees(3 * LINK_KM), time_tolerance=1.0, later=True,
                            condition=(F.col("p_block") != F.col("b_block")) & once)
     edges = pairs.select(F.col("p_block").alias("src"), F.col("b_block").alias("dst")).distinct()
     blocks = nodes.select(F.col("block").alias("id")).distinct()
