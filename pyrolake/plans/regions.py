@@ -1,7 +1,7 @@
 """Regional activity: detections attributed to named areas for risk reporting.
 
 A detection counts in every region whose box holds it (boxes overlap and
-nest).  Attribution is a tiled broadcast join (see
+nest).  Attribution is a tiled join (see
 :mod:`pyrolake.operators.regions`); everything after it aggregates
 (region, day) partials, which are small.
 """
