@@ -9,9 +9,10 @@ so it happens in two passes over the texts:
    inside it.  Equal windows share it, and neighbouring windows mostly do too,
    so only about one row in fourteen words is counted.  The phrases found more
    than once become a bitmap of fixed size that all tasks get.
-2. Windows whose phrase is in the bitmap are counted by the hash of all their
-   words, which decides.  A crowded bitmap lets more windows through to this
-   step, but changes no result.
+2. Windows whose phrase is in the bitmap are counted by a hash of all their
+   words, which decides.  It has 128 bits, so that no two different windows
+   share it even among many trillions.  A crowded bitmap lets more windows
+   through to this step, but changes no result.
 
 Windows that a task has itself seen twice are settled there, and a single row
 stands for them in the shuffle, so a passage that a third of all documents hold
@@ -29,7 +30,6 @@ from pyspark.sql import functions as F
 
 from pyrolake.llm import words
 from pyrolake.llm.common import documents, id_and_text
-from pyrolake.session import stored
 
 WINDOW_WORDS = 35
 PHRASE_WORDS = 8
@@ -57,6 +57,12 @@ def _windows(block: words.Block, size: int) -> tuple[np.ndarray, np.ndarray, np.
     return hashes, words.span_hashes(hashes, at, at + phrase), np.flatnonzero(left >= size)
 
 
+def _window_keys(hashes: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent 64-bit hashes of the words of each window."""
+    other = words.mix(hashes ^ np.uint64(words.SECOND_SEED))
+    return words.span_hashes(hashes, starts, starts + size), words.span_hashes(other, starts, starts + size)
+
+
 def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First row and length of each run of rows with the same values."""
     new = np.ones(len(columns[0]), dtype=bool)
@@ -92,23 +98,28 @@ def repeated_phrases(docs: DataFrame, size: int) -> np.ndarray:
     return bitmap
 
 
-def _settle(doc: np.ndarray, start: np.ndarray, key: np.ndarray, size: int) -> pa.RecordBatch:
-    """Rows (key, seen, doc_id, start, length): seen is 0 for words that are settled to go."""
+def _settle(doc: np.ndarray, start: np.ndarray, key: np.ndarray, more: np.ndarray, size: int) -> pa.RecordBatch:
+    """Rows (key, more, seen, doc_id, start, length): seen is 0 for words that are settled to go.
+
+    Settled rows have keys of their own, which spread them evenly.
+    """
     order = np.argsort(key, kind="stable")
-    first, times = _runs(key[order])
+    first, times = _runs(key[order], more[order])
     twice = np.zeros(len(key), dtype=bool)
     twice[order] = np.repeat(times > 1, times)
     gone_doc, gone_start = doc[twice], start[twice]
     run, length = _runs(gone_doc, gone_start - np.arange(len(gone_start)))
     open_rows = order[first]
     n = len(run)
+    spread = words.mix(gone_doc[run].astype(np.uint64) + gone_start[run].astype(np.uint64))
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate((np.zeros(n, np.int64), key[open_rows].view(np.int64)))),
+        [pa.array(np.concatenate((spread, key[open_rows])).view(np.int64)),
+         pa.array(np.concatenate((np.zeros(n, np.int64), more[open_rows].view(np.int64)))),
          pa.array(np.concatenate((np.zeros(n, np.int32), np.minimum(times, 2).astype(np.int32)))),
          pa.array(np.concatenate((gone_doc[run], doc[open_rows]))),
          pa.array(np.concatenate((gone_start[run], start[open_rows])).astype(np.int32)),
          pa.array(np.concatenate((length + size - 1, np.full(len(open_rows), size))).astype(np.int32))],
-        ["key", "seen", "doc_id", "start", "length"])
+        ["key", "more", "seen", "doc_id", "start", "length"])
 
 
 def repeated_spans(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -120,7 +131,7 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(repeated_phrases(named, size))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        gathered: list[tuple[np.ndarray, ...]] = []
         waiting = 0
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
@@ -133,7 +144,7 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
                 starts = starts[known.astype(bool)]
                 text = np.searchsorted(block.words, starts, side="right") - 1
                 gathered.append((ids[block.first + text], starts - block.words[text],
-                                 words.span_hashes(hashes, starts, starts + size)))
+                                 *_window_keys(hashes, starts, size)))
                 waiting += len(starts)
                 if waiting >= BLOCK_WINDOWS:
                     yield _settle(*map(np.concatenate, zip(*gathered)), size)
@@ -141,11 +152,10 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
         if waiting:
             yield _settle(*map(np.concatenate, zip(*gathered)), size)
 
-    rows = stored(named.mapInArrow(read, "key long, seen int, doc_id long, start int, length int"), "windows")
-    everywhere = F.sum("seen").over(Window.partitionBy("key"))
-    span = ["doc_id", "start", "length"]
-    return (rows.where("seen > 0").withColumn("seen", everywhere).where("seen > 1").select(*span)
-            .unionByName(rows.where("seen = 0").select(*span)))
+    rows = named.mapInArrow(read, "key long, more long, seen int, doc_id long, start int, length int")
+    everywhere = F.sum("seen").over(Window.partitionBy("key", "more"))
+    return (rows.withColumn("everywhere", everywhere).where("seen = 0 or everywhere > 1")
+            .select("doc_id", "start", "length"))
 
 
 def without_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 # Texts are taken in blocks of about this many bytes; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 21
 
+# Mixed into hashes of words where a second, independent hash is needed.
+SECOND_SEED = 0xD1B54A32D192ED03
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
