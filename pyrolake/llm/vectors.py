@@ -9,6 +9,10 @@ lie, so it is measured: deals are added until they bring together all but one
 in a thousand of made-up pairs that are just similar enough and lie in the
 densest direction.  A table of one cell is compared whole.
 
+The number of cells is bounded, and with it what the driver draws and all tasks
+share.  Beyond it cells grow with the table, and the task that holds a large
+cell deals its vectors again, by the same rule.
+
 The number of links is counted afterwards: inside each group, in blocks of
 bounded size, by exact cosines.  Vectors that are equal byte for byte are
 compared once.
@@ -32,6 +36,9 @@ from pyrolake.session import stored
 
 MIN_COSINE = 0.9
 CELL_VECTORS = 1_024
+# Cells a deal may have, and vectors a cell may hold before its task deals them again.
+MAX_CELLS = 8_192
+WHOLE_CELL_VECTORS = 16_384
 BRANCHES = 64
 PROBES = 4_096
 DEALS_AT_ONCE = 4
@@ -138,12 +145,34 @@ def linked(unit: np.ndarray, min_cosine: float) -> np.ndarray:
     return group
 
 
+def linked_pairs(unit: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that join all linked rows of a cell; a large cell is dealt into smaller ones."""
+    deals = []
+    if len(unit) > WHOLE_CELL_VECTORS:
+        n_cells = -(-len(unit) // CELL_VECTORS)
+        deals = plan_deals(np.random.default_rng(len(unit)).permutation(unit), n_cells, min_cosine)
+    if not deals:
+        first = linked(unit, min_cosine)
+        joined = np.flatnonzero(first != np.arange(len(unit)))
+        return joined, first[joined]
+    src, dst = [], []
+    for deal in deals:
+        cells = deal.cells(unit)
+        order = np.argsort(cells, kind="stable")
+        for at in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
+            first = at[linked(unit[at], min_cosine)]
+            src.append(at[first != at])
+            dst.append(first[first != at])
+    pairs = np.unique(np.stack([np.concatenate(src), np.concatenate(dst)]), axis=1)
+    return pairs[0], pairs[1]
+
+
 def similar_pairs(distinct: DataFrame, min_cosine: float) -> DataFrame:
     """(src, dst) ids that join all vectors linked by at least ``min_cosine``, directly or through others."""
     deals: dict[int, list[Branch]] = {}
     size = F.size("vector")
     for width, n in distinct.groupBy(size).count().where(F.col("count") > 2 * CELL_VECTORS).collect():
-        n_cells = -(-n // CELL_VECTORS)
+        n_cells = min(-(-n // CELL_VECTORS), MAX_CELLS)
         share = min(1.0, 1.2 * (PROBES + 4 * n_cells) / n)
         pool = distinct.where(size == width).sample(share, seed=1).select("vector").toArrow().column(0)
         pool = _unit_rows(pool.combine_chunks())
@@ -176,10 +205,9 @@ def _pairs_of_deals(distinct: DataFrame, min_cosine: float, deals: dict[int, lis
         ids, vectors = rows.column("vec_id").to_numpy(), rows.column("vector").chunk(0)
         src, dst = [], []
         for at in _by_size(vectors):
-            first = linked(_unit_rows(vectors.take(pa.array(at))), min_cosine)
-            joined = np.flatnonzero(first != np.arange(len(at)))
-            src.append(ids[at[joined]])
-            dst.append(ids[at[first[joined]]])
+            one, other = linked_pairs(_unit_rows(vectors.take(pa.array(at))), min_cosine)
+            src.append(ids[at[one]])
+            dst.append(ids[at[other]])
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))], ["src", "dst"])
 
     dealt = distinct.select("vec_id", "vector").mapInArrow(

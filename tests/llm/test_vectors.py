@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from pyrolake.llm import vectors
 
@@ -34,15 +35,22 @@ def test_groups_and_links(spark, monkeypatch):
     assert got == wanted
 
 
-def test_pairs_inside_a_dense_region(spark):
+def dense_region():
+    """Unit vectors, many about 0.8 alike, and which of them are linked."""
     rng = np.random.default_rng(6)
     center = rng.normal(size=64)
-    dense = center + rng.normal(size=(9_000, 64)) * 0.5  # about 0.8 alike
+    dense = center + rng.normal(size=(9_000, 64)) * 0.5
     rows = np.concatenate([dense, rng.normal(size=(3_000, 64))])
     pairs = rows[::20] + rng.normal(size=(600, 64)) * 0.3
     unit = np.concatenate([rows, pairs])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    near = unit @ unit.T >= 0.9
+    return unit, unit @ unit.T >= 0.9
+
+
+@pytest.mark.parametrize("most_cells", [3, vectors.MAX_CELLS])
+def test_pairs_inside_a_dense_region(spark, monkeypatch, most_cells):
+    monkeypatch.setattr(vectors, "MAX_CELLS", most_cells)
+    unit, near = dense_region()
     frame = spark.createDataFrame([(i, v) for i, v in enumerate(unit.tolist())], "vec_id long, embedding array<double>")
     got = {r.vec_id: r.n_links for r in vectors.similar_vectors(frame.repartition(4)).collect()}
     wanted = near.sum(axis=1) - 1
@@ -51,5 +59,23 @@ def test_pairs_inside_a_dense_region(spark):
     assert found.sum() >= 0.995 * wanted.sum() > 1_000
 
 
+def test_large_cells_are_dealt_again(monkeypatch):
+    unit, near = dense_region()
+
+    def groups(whole):
+        monkeypatch.setattr(vectors, "WHOLE_CELL_VECTORS", whole)
+        group = np.arange(len(unit))
+        for a, b in zip(*vectors.linked_pairs(unit, 0.9)):
+            group[group == group[a]] = group[b]
+        return group
+
+    whole, dealt = groups(len(unit)), groups(2_000)
+    src, dst = np.nonzero(np.triu(near, 1))
+    assert (whole[src] == whole[dst]).all()
+    assert (dealt[src] == dealt[dst]).mean() > 0.995
+    apart = whole[1:] != whole[:-1]
+    assert (dealt[1:] != dealt[:-1])[apart].all()
+
+
 def test_no_vectors(spark):
     assert vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
