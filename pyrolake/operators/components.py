@@ -14,11 +14,18 @@ true sizes to plan with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pyrolake.session import work_dir
 
+# Edges that one task joins at a time; bounds its memory.
+BLOCK_EDGES = 1_000_000
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -70,3 +77,40 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     return (vertices.select("id").distinct().join(component_stars(edges), "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
+
+
+def _joined(src: np.ndarray, dst: np.ndarray) -> pa.RecordBatch:
+    """Each vertex of these edges with the smallest it is connected to by them, if that is another."""
+    ids, at = np.unique(np.concatenate((src, dst)), return_inverse=True)
+    a, b = at[:len(src)], at[len(src):]
+    root = np.arange(len(ids))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    moved = root != np.arange(len(ids))
+    return pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["src", "dst"])
+
+
+def shortcut_edges(edges: DataFrame, *near: Column) -> DataFrame:
+    """Fewer edges (src, dst) with the same components, for graphs whose edges are mostly local.
+
+    Edges with equal ``near`` (a region, say) meet in one task, which replaces
+    long chains among them by stars.  :func:`component_stars` then needs rounds
+    only for what crosses regions.  A region with very many edges is joined in
+    blocks, and its blocks meet in those rounds.
+    """
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        waiting = 0
+        for batch in batches:
+            held.append((batch.column("src").to_numpy(), batch.column("dst").to_numpy()))
+            waiting += batch.num_rows
+            if waiting >= BLOCK_EDGES:
+                yield _joined(*map(np.concatenate, zip(*held)))
+                held, waiting = [], 0
+        if waiting:
+            yield _joined(*map(np.concatenate, zip(*held)))
+
+    return (edges.where("src is not null and dst is not null").repartition(*near)
+            .select(F.col("src").cast("long"), F.col("dst").cast("long")).mapInArrow(join, "src long, dst long"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyrolake.functions.confidence import canonical_viirs_label, modis_confidence_level
 from pyrolake.functions.geo import KM_PER_DEGREE
 from pyrolake.functions.time import acquisition_datetime, date_to_epoch
-from pyrolake.operators.components import connected_components
+from pyrolake.operators.components import connected_components, shortcut_edges
 from pyrolake.operators.normalize import normalize
 from pyrolake.operators.proximity import cell_degrees, proximity_join
 from pyrolake.plans import sql
@@ -232,6 +232,8 @@ LINK_KM = 1.5
 _CELL_KM = 1.0
 _CELL_DEG = _CELL_KM / KM_PER_DEGREE
 _OFFSET = 1 << 16
+# Regions whose blocks are joined in one task; few fires reach across their borders.
+_REGION_DEG = 1.0
 
 
 def event_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,8 +263,8 @@ def event_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nodes with the connected component (a block id) of their fire event.
 
     Only node pairs from different blocks are tested by the distance join, and
-    each such pair contributes just one block edge after a map-side distinct.
-    Components are then found on the block graph.
+    each region joins the blocks inside it before components are found on the
+    block graph.
     """
     nodes = event_nodes(spark, base_dir)
     probe = nodes.select(F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"),
@@ -272,7 +274,8 @@ def event_components(spark: SparkSession, base_dir: str) -> DataFrame:
     once = (F.col("b_t") > F.col("p_t")) | (F.col("b_block") > F.col("p_block"))
     pairs = proximity_join(probe, build, LINK_KM, cell=cell_degrees(3 * LINK_KM), time_tolerance=1.0, later=True,
                            condition=(F.col("p_block") != F.col("b_block")) & once)
-    edges = pairs.select(F.col("p_block").alias("src"), F.col("b_block").alias("dst")).distinct()
+    edges = shortcut_edges(pairs.select(F.col("p_block").alias("src"), F.col("b_block").alias("dst"), "p_lat", "p_lon"),
+                           F.floor(F.col("p_lat") / _REGION_DEG), F.floor(F.col("p_lon") / _REGION_DEG))
     blocks = nodes.select(F.col("block").alias("id")).distinct()
     labels = connected_components(blocks, edges)
     return nodes.join(labels.withColumnRenamed("id", "block"), "block")

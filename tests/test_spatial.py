@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pyrolake.operators.components import connected_components
+from pyrolake.operators.components import connected_components, shortcut_edges
 from pyrolake.operators.proximity import proximity_join
 from pyrolake.plans import activity, spatial
 from pyrolake.tables import detections
@@ -165,3 +165,19 @@ def test_nearest_static_source_against_brute_force(spark):
     for a, b in zip(sorted(got, key=key), sorted(expected, key=key)):
         assert a[7] == b[7]
         assert a[8] == pytest.approx(b[8], rel=1e-9)
+
+
+def test_shortcuts_keep_components(spark):
+    rng = random.Random(8)
+    edges = [(i, i + 1) for i in range(0, 900) if i % 60] + [(rng.randrange(2000, 2300), rng.randrange(2000, 2300))
+                                                           for _ in range(250)] + [(7, 7), (None, 3), (3, None)]
+    rng.shuffle(edges)
+    frame = spark.createDataFrame(edges, "src long, dst long")
+    vertices = spark.createDataFrame([(i,) for i in range(2300)], "id long")
+    wanted = {tuple(r) for r in connected_components(vertices, frame).collect()}
+    for near in (F.col("src") % 3, F.floor(F.col("src") / 100), F.lit(1)):
+        shorter = shortcut_edges(frame, near)
+        assert {tuple(r) for r in connected_components(vertices, shorter).collect()} == wanted
+        assert shorter.where("src <= dst").count() == 0
+    assert shortcut_edges(frame, F.lit(1)).count() == sum(i != c for i, c in wanted)
+    assert shortcut_edges(frame.limit(0), F.lit(1)).count() == 0
