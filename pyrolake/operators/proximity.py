@@ -120,13 +120,12 @@ def proximity_join(probe: DataFrame, build: DataFrame, radius_km, *,
     r = radius_km if isinstance(radius_km, Column) else F.lit(float(radius_km))
     cond = [keyed_build[k] == right[k] for k in keys]
     dist = haversine_km(keyed_build["b_lat"], keyed_build["b_lon"], right["p_lat"], right["p_lon"])
-    exact = dist <= r
+    # the distance comes last: it costs most, and the other tests spare many rows it
+    tests = [] if condition is None else [condition]
     if timed:
         apart = keyed_build["b_t"] - right["p_t"]
-        exact = exact & apart.between(F.lit(0.0 if later else -time_tolerance), F.lit(time_tolerance))
-    if condition is not None:
-        exact = exact & condition
-    joined = keyed_build.join(right, [*cond, exact], how)
+        tests.append(apart.between(F.lit(0.0 if later else -time_tolerance), F.lit(time_tolerance)))
+    joined = keyed_build.join(right, [*cond, *tests, dist <= r], how)
     if how in ("left_semi", "left_anti"):
         return joined.drop(*keys)
     return joined.drop(*[keyed_build[k] for k in keys]).drop(*[right[k] for k in keys]) \
