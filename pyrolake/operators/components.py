@@ -79,9 +79,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .select("id", F.coalesce("component", "id").alias("component")))
 
 
-def _joined(src: np.ndarray, dst: np.ndarray) -> pa.RecordBatch:
+def _joined(src: np.ndarray, dst: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
     """Each vertex of these edges with the smallest it is connected to by them, if that is another."""
-    ids, at = np.unique(np.concatenate((src, dst)), return_inverse=True)
+    ids, first, at = np.unique(np.concatenate((src, dst)), return_index=True, return_inverse=True)
     a, b = at[:len(src)], at[len(src):]
     root = np.arange(len(ids))
     while (root[a] != root[b]).any():
@@ -89,7 +89,22 @@ def _joined(src: np.ndarray, dst: np.ndarray) -> pa.RecordBatch:
         while (root[root] != root).any():
             root = root[root]
     moved = root != np.arange(len(ids))
-    return pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["src", "dst"])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids[moved]), pa.array(ids[root[moved]]), pa.array(near[first[moved] % len(src)])],
+        ["src", "dst", "near"])
+
+
+def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[list[np.ndarray]] = []
+    waiting = 0
+    for batch in batches:
+        held.append([column.to_numpy() for column in batch.columns])
+        waiting += batch.num_rows
+        if waiting >= BLOCK_EDGES:
+            yield _joined(*map(np.concatenate, zip(*held)))
+            held, waiting = [], 0
+    if waiting:
+        yield _joined(*map(np.concatenate, zip(*held)))
 
 
 def shortcut_edges(edges: DataFrame, *near: Column) -> DataFrame:
@@ -97,20 +112,12 @@ def shortcut_edges(edges: DataFrame, *near: Column) -> DataFrame:
 
     Edges with equal ``near`` (a region, say) meet in one task, which replaces
     long chains among them by stars.  :func:`component_stars` then needs rounds
-    only for what crosses regions.  A region with very many edges is joined in
-    blocks, and its blocks meet in those rounds.
+    only for what crosses regions.  Tasks join the edges they hold before the
+    shuffle too, so a crowded region sends its vertices, not its edges.  A
+    region with very many is joined in blocks, which meet in those rounds.
     """
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        waiting = 0
-        for batch in batches:
-            held.append((batch.column("src").to_numpy(), batch.column("dst").to_numpy()))
-            waiting += batch.num_rows
-            if waiting >= BLOCK_EDGES:
-                yield _joined(*map(np.concatenate, zip(*held)))
-                held, waiting = [], 0
-        if waiting:
-            yield _joined(*map(np.concatenate, zip(*held)))
-
-    return (edges.where("src is not null and dst is not null").repartition(*near)
-            .select(F.col("src").cast("long"), F.col("dst").cast("long")).mapInArrow(join, "src long, dst long"))
+    columns = "src long, dst long, near long"
+    return (edges.where("src is not null and dst is not null")
+            .select(F.col("src").cast("long"), F.col("dst").cast("long"), F.xxhash64(*near).alias("near"))
+            .mapInArrow(_join_blocks, columns).repartition("near").mapInArrow(_join_blocks, columns)
+            .select("src", "dst"))
