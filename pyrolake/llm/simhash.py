@@ -152,7 +152,9 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     met = ((F.col("home") == F.col("place")) & (F.col("src") < F.col("dst"))
            & (F.bit_count(differing) <= max_bits)
            & (F.shiftright("home", CODE_BITS) == _first_window(differing)))
-    return home.join(guest, met).select("src", "dst")
+    # A fingerprint visits about ninety anchors, which its table's size doesn't tell: without the hint
+    # Spark may take the guests for a small table and gather them all to broadcast them.
+    return home.join(guest.hint("merge"), met).select("src", "dst")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,

@@ -67,6 +67,13 @@ def test_every_link_is_found_once(spark):
     assert len(links) == len(wanted) and {tuple(x) for x in links} == wanted
 
 
+def test_anchors_are_not_broadcast(spark, tmp_dir):
+    spark.range(1000).selectExpr("xxhash64(id) AS bits").write.parquet(f"{tmp_dir}/bits")
+    links = s.linked_fingerprints(spark.read.parquet(f"{tmp_dir}/bits"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_windows_catch_any_four_bits():
     masks = s.window_masks()
     spread = np.array([[m >> p & 1 for p in range(64)] for m in masks])
