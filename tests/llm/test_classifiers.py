@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from pyrolake.llm import quality, toxicity, words
+from pyrolake.llm import labelled, quality, toxicity, words
 
 
 def prose(rng, n):
@@ -69,6 +69,31 @@ def test_toxicity(spark):
     check(spark, toxicity, 4, 0.3)
 
 
+def test_every_labelled_document_is_learnt_from(spark):
+    """Many parts: a made-up insult that only one of them holds is still known afterwards."""
+    rows = samples(800)
+    rows[300] = (300, "qwertyface " * 5 + "and of the rest", "en", 1, 1)
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], r[3], r[4]) for r in rows[:600]], "doc_id long, quality int, toxic int")
+    seen = labelled.labelled_parts(docs, labels, "toxic", 100).groupBy("part").count().collect()
+    assert len(seen) == 6 and sum(r["count"] for r in seen) == 600
+    network, cuts = toxicity.train(docs, labels, part_documents=100)
+    assert set(cuts) == {"en"}
+    for scored, label, cut in ((toxicity.scored(docs, network), 4, 0.3),):
+        got = {r.doc_id: r.score for r in scored.collect()}
+        assert np.mean([(got[r[0]] >= cut) == bool(r[label]) for r in rows[600:]]) > 0.95
+        assert label == 3 or got[300] >= cut
+
+
+def test_networks_survive_as_rows():
+    rng = np.random.default_rng(5)
+    texts = [np.pad(rng.integers(1, toxicity.BUCKETS, (9, 2), dtype=np.int32), ((0, 2), (0, 0))) for _ in range(20)]
+    network = toxicity.fit_network(texts, np.arange(20) % 2)
+    again = toxicity.Network.from_rows(network.to_rows())
+    start = np.zeros(1, dtype=np.int64)
+    assert np.allclose([again.score(t, start) for t in texts], [network.score(t, start) for t in texts], atol=1e-6)
+
+
 def test_each_language_gets_its_own_threshold():
     rng = np.random.default_rng(3)
     labels = rng.integers(0, 2, 800)
