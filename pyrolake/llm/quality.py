@@ -4,7 +4,7 @@ The model learns from preferences: of a good and a poor document, the good one
 should score higher.  The logistic loss on the differences of their features
 is the Bradley-Terry likelihood with a linear strength.  Strengths only rank
 documents, so the cut between keeping and dropping is a quantile of the
-strengths of the labelled sample: the share that the labels call poor.
+strengths of the labelled documents: the share that the labels call poor.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pyrolake.llm import words
 from pyrolake.llm.common import documents, id_and_text
-from pyrolake.llm.labelled import held_out, labelled_texts
+from pyrolake.llm.labelled import PART_DOCUMENTS, held_out, labelled_parts
 
 PAIRS = 40_000
 RIDGE = 1e-3
@@ -66,7 +66,7 @@ class Ranker:
 
 
 def fit_ranker(rows: np.ndarray, labels: np.ndarray, pairs: int = PAIRS) -> Ranker:
-    """Learn strengths from pairs of a good (1) and a poor (0) row.
+    """Learn strengths from pairs of a good (1) and a poor (0) row; every row is in some of them.
 
     Without both kinds there is no preference to learn, and every score is one half.
     """
@@ -75,7 +75,10 @@ def fit_ranker(rows: np.ndarray, labels: np.ndarray, pairs: int = PAIRS) -> Rank
         return Ranker(np.zeros(rows.shape[1]), 0.0, 1.0)
     rng = np.random.default_rng(0)
     spread = rows.std(axis=0) + 1e-6
-    better = (good[rng.integers(len(good), size=pairs)] - poor[rng.integers(len(poor), size=pairs)]) / spread
+    pairs = max(pairs, len(good), len(poor))
+    good, poor = (kind[np.concatenate([rng.permutation(len(kind)) for _ in range(-(-pairs // len(kind)))])[:pairs]]
+                  for kind in (good, poor))
+    better = (good - poor) / spread
     weights = np.zeros(better.shape[1])
     for _ in range(25):  # Newton steps on the convex loss; it settles in about ten
         likely = 1 / (1 + np.exp(-np.clip(better @ weights, -30, 30)))
@@ -88,21 +91,40 @@ def fit_ranker(rows: np.ndarray, labels: np.ndarray, pairs: int = PAIRS) -> Rank
     return Ranker(weights, cut, float(strengths.std() / 4) or 1.0)
 
 
-def train(docs: DataFrame, labels: DataFrame) -> Ranker:
-    """Fit on a bounded sample of the documents that ``labels`` (doc_id, quality) covers."""
+def train(docs: DataFrame, labels: DataFrame, part_documents: int = PART_DOCUMENTS) -> Ranker:
+    """Fit on all documents that ``labels`` (doc_id, quality) covers.
+
+    Each part of them is ranked in its own task; the model is the mean of these
+    rankers, weighted by their documents.
+    """
+    width = 2 * (len(_KINDS) + 8)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in words.blocks(batch.column("text")):
                 rows = features(block).astype(np.float32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r.tobytes() for r in rows], pa.binary()),
-                     batch.column("label").slice(block.first, block.last - block.first)], ["row", "label"])
-
-    found = labelled_texts(docs, labels, "quality").mapInArrow(describe, "row binary, label int").toPandas()
-    width = 2 * (len(_KINDS) + 8)
-    rows = np.frombuffer(b"".join(found["row"]), dtype=np.float32).reshape(-1, width).astype(np.float64)
-    order = np.lexsort((*rows.T, found["label"]))  # the same model however tasks deliver the rows
-    return fit_ranker(rows[order], found["label"].to_numpy()[order])
+                    [batch.column("doc_id").slice(block.first, block.last - block.first),
+                     pa.array([r.tobytes() for r in rows], pa.binary())], ["doc_id", "row"])
+
+    def fit(part: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(part["row"].to_pylist()), dtype=np.float32).reshape(-1, width).astype(np.float64)
+        kinds = part["label"].to_numpy()
+        order = np.lexsort((*rows.T, kinds))  # the same model however tasks deliver the rows
+        model = fit_ranker(rows[order], kinds[order])
+        learnt = [[*model.weights, model.cut, model.scale]] if len(set(kinds.tolist())) == 2 else []
+        return pa.table({"n": pa.array([len(rows)] * len(learnt), pa.int64()),
+                         "model": pa.array(learnt, pa.list_(pa.float64()))})
+
+    described = id_and_text(docs).mapInArrow(describe, "doc_id long, row binary")
+    mean = (labelled_parts(described, labels, "quality", part_documents).select("part", "row", "label")
+            .groupBy("part").applyInArrow(fit, "n long, model array<double>")
+            .select("n", F.posexplode("model").alias("place", "value")).groupBy("place")
+            .agg((F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("value")).orderBy("place").toPandas())
+    if mean.empty:
+        return fit_ranker(np.zeros((0, width)), np.zeros(0))
+    *weights, cut, scale = mean["value"]
+    return Ranker(np.array(weights), cut, scale)
 
 
 def scored(docs: DataFrame, model: Ranker) -> DataFrame:

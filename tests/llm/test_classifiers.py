@@ -79,7 +79,8 @@ def test_every_labelled_document_is_learnt_from(spark):
     assert len(seen) == 6 and sum(r["count"] for r in seen) == 600
     network, cuts = toxicity.train(docs, labels, part_documents=100)
     assert set(cuts) == {"en"}
-    for scored, label, cut in ((toxicity.scored(docs, network), 4, 0.3),):
+    ranker = quality.train(docs, labels, part_documents=100)
+    for scored, label, cut in ((toxicity.scored(docs, network), 4, 0.3), (quality.scored(docs, ranker), 3, 0.5)):
         got = {r.doc_id: r.score for r in scored.collect()}
         assert np.mean([(got[r[0]] >= cut) == bool(r[label]) for r in rows[600:]]) > 0.95
         assert label == 3 or got[300] >= cut
