@@ -9,8 +9,8 @@ Few windows need that comparison.  A window with half of a passage's words also
 holds some of the passage's rarer words, however the others are chosen.  Only
 windows with enough of these, and with enough of the passage's words in any order,
 are compared, and no leak is among the rest.
-Which words are rare is estimated from a sample of the documents; it decides
-how much is compared, not what is found.
+Which words are rare is counted over all documents; it decides how much is
+compared, not what is found.
 
 Benchmarks are a query set of a few hundred or thousand items.  They are
 searched in groups of bounded size, each against all documents.
@@ -39,7 +39,6 @@ WINDOWS = {16: 24, 32: 48, 48: 96}  # words of a passage at most, words of its w
 COPIED = 0.8
 PARAPHRASED = 0.5
 ANSWER_SHARE = 0.25
-SAMPLE_SHARE = 0.02
 
 _TABLE_BITS = 20
 
@@ -245,7 +244,7 @@ def build_index(passages: Passages, held: np.ndarray) -> PassageIndex:
 
 def _indexes(docs: DataFrame, benchmark: DataFrame):
     groups = read_passages(benchmark)
-    held = document_frequencies(docs.sample(SAMPLE_SHARE, seed=1), groups) if groups else []
+    held = document_frequencies(docs, groups) if groups else []
     return [docs.sparkSession.sparkContext.broadcast(build_index(*group)) for group in zip(groups, held)]
 
 

@@ -64,6 +64,20 @@ def test_items_of_common_words_among_rare_ones(spark):
     assert {(r.doc_id, r.item_id) for r in d.find_leaks(docs, benchmark).collect()} == {(1, 1), (2, 2)}
 
 
+def test_rare_words_are_counted_in_all_documents(spark):
+    item = [f"part{i}" for i in range(12)]
+    # each word of the item is in a different number of documents, the last one in most
+    rows = [(k, " ".join(w for i, w in enumerate(item) if k % 12 <= i)) for k in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    group, = d.read_passages(benchmark)
+    held, = d.document_frequencies(docs, [group])
+    assert held[np.searchsorted(group.vocabulary, group.hashes[0])].tolist() == list(range(10, 130, 10))
+    index, = (shared.value for shared in d._indexes(docs, benchmark))
+    marked = group.vocabulary[np.flatnonzero(np.diff(index.first))]
+    assert set(marked) == set(group.hashes[0][:len(marked)]) and len(marked) < 12
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text of a document")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
