@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from pyrolake.llm import simhash
 from tests.conftest import data_dir
 
 
@@ -29,3 +30,17 @@ def test_rows_without_text_or_id(spark):
     for _, stage in corpus_pipeline.STAGES:
         stage(spark, docs, base).collect()
         stage(spark, docs.limit(0), base).collect()
+
+
+def test_near_duplicates_are_joined_without_broadcast(spark, monkeypatch):
+    plans, real = [], simhash.component_stars
+
+    def stars(edges):
+        plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        return real(edges)
+
+    monkeypatch.setattr(simhash, "component_stars", stars)
+    docs = spark.createDataFrame([(1, "one text"), (2, "one text"), (3, "another")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [1, 3]
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
