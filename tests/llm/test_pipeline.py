@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from pyrolake.llm import simhash
+from pyrolake.llm import decontaminate, simhash
 from tests.conftest import data_dir
 
 
@@ -44,3 +44,16 @@ def test_near_duplicates_are_joined_without_broadcast(spark, monkeypatch):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
     assert sorted(r.doc_id for r in kept) == [1, 3]
     assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
+def test_leak_search_counts_words_in_all_documents(spark, monkeypatch):
+    counted, real = [], decontaminate.document_frequencies
+
+    def frequencies(docs, groups):
+        counted.append(docs.count())
+        return real(docs, groups)
+
+    monkeypatch.setattr(decontaminate, "document_frequencies", frequencies)
+    docs = spark.range(500).selectExpr("id AS doc_id", "'some text' AS text")
+    assert corpus_pipeline.drop_benchmark_leaks(spark, docs, data_dir("sf0.001")).count() == 500
+    assert counted == [500]
