@@ -86,6 +86,25 @@ def test_every_labelled_document_is_learnt_from(spark):
         assert label == 3 or got[300] >= cut
 
 
+def test_labelled_texts_are_shuffled_once(spark):
+    docs = spark.createDataFrame([(i % 500, f"text {i}") for i in range(1000)] + [(None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 500, 5)] + [(7, None), (None, 1)], "doc_id long, toxic int")
+
+    def fit(part):
+        return part.select(["doc_id", "text", "label"])
+
+    schema = "doc_id long, text string, label int"
+    got = labelled.fit_by_part(docs, labels, "toxic", fit, schema, 30)
+    wanted = labelled.labelled_parts(docs, labels, "toxic", 30).select("doc_id", "text", "label")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, wanted.collect()))
+    plan = got._jdf.queryExecution().sparkPlan().toString(), got._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan[0] and plan[1].split("Initial Plan")[-1].count("Exchange") == 2  # the texts, and the labels
+
+    keep = labelled.maybe_labelled(labels, "toxic")
+    left = keep(pa.record_batch({"doc_id": pa.array([*range(100_000), None], pa.int64())}))["doc_id"].to_pylist()
+    assert set(range(0, 500, 5)) <= set(left) and len(left) < 110
+
+
 def test_networks_survive_as_rows():
     rng = np.random.default_rng(5)
     texts = [np.pad(rng.integers(1, toxicity.BUCKETS, (9, 2), dtype=np.int32), ((0, 2), (0, 0))) for _ in range(20)]
