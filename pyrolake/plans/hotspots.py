@@ -16,6 +16,8 @@ ZONES = 50
 # Zones have settled when no centre moves by more than this many degrees.
 SETTLED = 1e-9
 MAX_ROUNDS = 1000
+# Places that one task holds in memory at most, about.
+TASK_PLACES = 250_000
 
 
 def fire_hotspot_significance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,7 +87,7 @@ def fire_zones(rows: DataFrame, zones: int = ZONES) -> DataFrame:
                     .agg(F.count(F.lit(1)).alias("n")), "fire-places")
     centres = [tuple(r) for r in places.select("latitude", "longitude").limit(zones + 1).collect()]
     if len(centres) > zones:
-        vectors = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(places).cache()
+        vectors = place_vectors(places).cache()
         model = KMeans(k=zones, seed=1, maxIter=300, tol=1e-6, weightCol="n").fit(vectors)
         vectors.unpersist()
         centres = [tuple(map(float, c)) for c in model.clusterCenters()]
@@ -106,6 +108,17 @@ def fire_zones(rows: DataFrame, zones: int = ZONES) -> DataFrame:
     raise ArithmeticError(f"the zones still move after {MAX_ROUNDS} rounds")
 
 
+def place_vectors(places: DataFrame, task_places: int = TASK_PLACES) -> DataFrame:
+    """(features, n) of all places, dealt evenly to tasks if there are many.
+
+    A few megabytes of a Parquet file hold millions of places, which take many times that in memory.
+    """
+    parts = -(-places.count() // task_places)
+    dealt = places.repartition(parts) if parts > 1 else places
+    return (VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(dealt)
+            .select("features", "n"))
+
+
 def _assigned(places: DataFrame, centres: list[tuple[float, float]]) -> dict:
     """For each zone with detections their number, mean position and farthest place."""
     if not centres:

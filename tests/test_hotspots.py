@@ -74,6 +74,13 @@ def test_few_places(spark, places):
         check_zones(np.array([r[:2] for r in rows]), zones)
 
 
+def test_many_places_are_dealt_to_many_tasks(spark):
+    places = spark.range(0, 1000, 1, 1).selectExpr("id / 10 AS latitude", "-id / 10 AS longitude", "id AS n")
+    vectors = hotspots.place_vectors(places, 100)
+    assert [len(part) for part in vectors.rdd.glom().collect()] == [100] * 10
+    assert sorted((*r.features, r.n) for r in vectors.collect()) == [(i / 10, -i / 10, i) for i in range(1000)]
+
+
 def test_predicted_levels_beat_the_most_frequent_one(spark, tmp_dir):
     train, test = confidence_model.labelled_detections(spark, data_dir("sf0.01"))
     confidence_model.train_confidence_model(train, f"{tmp_dir}/model")
