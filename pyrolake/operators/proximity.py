@@ -39,9 +39,10 @@ def point_key(lat: Column, lon: Column, cell: float) -> tuple[Column, Column]:
             _wrap_lon_cell(F.floor(lon / F.lit(cell)), per_circle))
 
 
-def reach_keys(lat: Column, lon: Column, radius_km: Column | float, cell: float) -> Column:
-    """Array of (lat cell, lon cell) structs a circle of ``radius_km`` can touch."""
+def with_reach_keys(probe: DataFrame, radius_km: Column | float, cell: float) -> DataFrame:
+    """``probe`` with a row for each cell (``_kl``, ``_ko``) that a circle of ``radius_km`` around it can touch."""
     per_circle = round(360.0 / cell)
+    lat, lon = F.col("p_lat"), F.col("p_lon")
     r = radius_km if isinstance(radius_km, Column) else F.lit(float(radius_km))
     dlat = r / F.lit(KM_PER_DEGREE)
     # a circle over a pole touches every longitude; a latitude beyond 90 counts as it does
@@ -50,16 +51,14 @@ def reach_keys(lat: Column, lon: Column, radius_km: Column | float, cell: float)
     narrow = F.least(F.abs(F.cos(F.radians(lat - dlat))), F.abs(F.cos(F.radians(lat + dlat))))
     dlon = r / (F.lit(KM_PER_DEGREE) * F.greatest(narrow, F.lit(1e-9)))
     full = pole | (dlon >= F.lit(180.0))
-    lat_cells = F.sequence(F.floor((lat - dlat) / F.lit(cell)).cast("int"),
-                           F.floor((lat + dlat) / F.lit(cell)).cast("int"))
-    lon_lo = F.when(full, F.lit(-per_circle // 2)).otherwise(
-        F.floor((lon - dlon) / F.lit(cell)).cast("int"))
-    lon_hi = F.when(full, F.lit(per_circle // 2 - 1)).otherwise(
-        F.floor((lon + dlon) / F.lit(cell)).cast("int"))
-    lon_cells = F.array_distinct(F.transform(F.sequence(lon_lo, lon_hi),
-                                             lambda i: _wrap_lon_cell(i, per_circle)))
-    return F.flatten(F.transform(
-        lat_cells, lambda a: F.transform(lon_cells, lambda b: F.struct(a.alias("kl"), b.alias("ko")))))
+    first = F.when(full, F.lit(-per_circle // 2)).otherwise(F.floor((lon - dlon) / F.lit(cell)).cast("int"))
+    last = F.when(full, F.lit(per_circle // 2 - 1)).otherwise(F.floor((lon + dlon) / F.lit(cell)).cast("int"))
+    # no more cells than the circle has, so that none comes twice after wrapping
+    return (probe.withColumns({"_first": first, "_last": last})
+            .withColumn("_kl", F.explode(F.sequence(F.floor((lat - dlat) / F.lit(cell)).cast("int"),
+                                                    F.floor((lat + dlat) / F.lit(cell)).cast("int"))))
+            .withColumn("_ko", F.explode(F.sequence("_first", F.least(F.col("_last"), F.col("_first") + (per_circle - 1)))))
+            .withColumn("_ko", _wrap_lon_cell(F.col("_ko"), per_circle)).drop("_first", "_last"))
 
 
 def _time_bucket(t: Column, tolerance: float) -> Column:
@@ -97,11 +96,7 @@ def proximity_join(probe: DataFrame, build: DataFrame, radius_km, *,
     if timed:
         probe_ok = probe_ok & F.col("p_t").isNotNull()
         build_ok = build_ok & F.col("b_t").isNotNull()
-    expanded = probe.where(probe_ok).withColumn(
-        "_k", F.explode(reach_keys(F.col("p_lat"), F.col("p_lon"),
-                                   radius_km if isinstance(radius_km, Column) else float(radius_km),
-                                   c)))
-    expanded = expanded.withColumns({"_kl": F.col("_k.kl"), "_ko": F.col("_k.ko")}).drop("_k")
+    expanded = with_reach_keys(probe.where(probe_ok), radius_km, c)
     bl, bo = point_key(F.col("b_lat"), F.col("b_lon"), c)
     # these joins must keep build rows that cannot match (NULL keys never do)
     keyed_build = (build if how in ("left", "left_anti") else build.where(build_ok)) \

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pyrolake.operators.components import connected_components, shortcut_edges
-from pyrolake.operators.proximity import proximity_join
+from pyrolake.operators.proximity import cell_degrees, point_key, proximity_join, with_reach_keys
 from pyrolake.plans import activity, spatial
 from pyrolake.tables import detections
 from tests.conftest import data_dir
@@ -181,3 +181,18 @@ def test_shortcuts_keep_components(spark):
         assert shorter.where("src <= dst").count() == 0
     assert shortcut_edges(frame, F.lit(1)).count() == sum(i != c for i, c in wanted)
     assert shortcut_edges(frame.limit(0), F.lit(1)).count() == 0
+
+
+def test_cells_in_reach_are_listed_once(spark):
+    """Also where a circle crosses the antimeridian or holds a pole; every point of its rim is in one of them."""
+    places = [(0.01, 0.01), (61.3, 179.99), (-45.0, -180.0), (89.99, 10.0), (-90.0, 0.0)]
+    cell = cell_degrees(20.0)
+    reach = with_reach_keys(spark.createDataFrame(places, "p_lat double, p_lon double"), 20.0, cell).collect()
+    keys = {(r.p_lat, r.p_lon, r._kl, r._ko) for r in reach}
+    assert len(keys) == len(reach)
+    rim = [(lat, lon, lat + 0.17 * math.cos(a), lon + 0.17 * math.sin(a) / math.cos(math.radians(lat)))
+           for lat, lon in places[:3] for a in range(6)]
+    lat_cell, lon_cell = point_key(F.col("lat"), F.col("lon"), cell)
+    found = spark.createDataFrame(rim, "p_lat double, p_lon double, lat double, lon double").select(
+        "p_lat", "p_lon", lat_cell, lon_cell).collect()
+    assert {tuple(r) for r in found} <= keys
