@@ -249,14 +249,14 @@ def event_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     cl = F.floor(F.col("latitude") / F.lit(_CELL_DEG)).cast("long")
     co = F.floor(F.col("longitude") / F.lit(_CELL_DEG)).cast("long")
     day = F.unix_date("acq_date").cast("long")
-    nodes = stored(nodes.withColumns({"cell": (cl + _OFFSET) * (2 * _OFFSET) + co + _OFFSET, "day": day}), "event-nodes")
-    # a cell has at most one row a day here
+    nodes = nodes.withColumns({"cell": (cl + _OFFSET) * (2 * _OFFSET) + co + _OFFSET, "day": day})
     in_order = Window.partitionBy("cell").orderBy("day")
-    begins = F.when(F.col("day") - F.lag("day").over(in_order) == 1, None).otherwise(F.col("day"))
-    runs = (nodes.select("cell", "day").distinct().withColumn("begins", begins)
-            .withColumn("begins", F.last("begins", ignorenulls=True).over(in_order)))
-    block = (F.col("begins") + _OFFSET) * (4 * _OFFSET * _OFFSET) + F.col("cell")
-    return stored(nodes.join(runs, ["cell", "day"]).withColumn("block", block).drop("cell", "begins"), "event-blocks")
+    follows = F.col("day") - F.lag("day").over(in_order) <= 1
+    nodes = nodes.withColumn("begins", F.when(follows, None).otherwise(F.col("day")))
+    # the frame holds all nodes of the same day, so each of them finds where their run of days begins
+    begins = F.last("begins", ignorenulls=True).over(in_order.rangeBetween(Window.unboundedPreceding, 0))
+    block = (begins + _OFFSET) * (4 * _OFFSET * _OFFSET) + F.col("cell")
+    return stored(nodes.withColumn("block", block).drop("cell", "begins"), "event-blocks")
 
 
 def event_components(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -196,3 +196,16 @@ def test_cells_in_reach_are_listed_once(spark):
     found = spark.createDataFrame(rim, "p_lat double, p_lon double, lat double, lon double").select(
         "p_lat", "p_lon", lat_cell, lon_cell).collect()
     assert {tuple(r) for r in found} <= keys
+
+
+def test_blocks_are_found_in_one_pass_over_the_nodes(spark, tmp_dir, monkeypatch):
+    """Several nodes of a cell on one day share its block, and a day without nodes ends it."""
+    days = [1, 1, 2, 2, 4]
+    rows = [(10.001 + n / 10_000, 20.001, dt.date(2024, 6, day), 1.0) for n, day in enumerate(days)]
+    made = spark.createDataFrame(rows, "latitude double, longitude double, acq_date date, frp double")
+    written = []
+    monkeypatch.setattr(spatial, "detections", lambda *_: made)
+    monkeypatch.setattr(spatial, "stored", lambda df, label: written.append(label) or df)
+    blocks = [r.block for r in spatial.event_nodes(spark, tmp_dir).orderBy("latitude").collect()]
+    assert len(written) == 1
+    assert len(set(blocks[:4])) == 1 and blocks[4] != blocks[0]
