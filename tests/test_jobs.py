@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,6 +121,39 @@ def test_csv_folders(spark, tmp_dir):
         write_csv(rows, "/proc/no-such-place")
 
 
+def test_many_tasks_write_a_single_file(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr("pyrolake.sources.csv.SLICE_BYTES", 5000, raising=False)
+    folder = f"{tmp_dir}/one file"
+    rows = spark.range(3000, numPartitions=3).select(
+        "id", F.concat(F.lit(' é, "two"\nlines '), "id").alias("a, b"), F.lit(None).cast("string").alias("none"))
+
+    def files():
+        return sorted(f for f in os.listdir(folder) if not f.startswith((".", "_")))
+
+    spark.sparkContext.setJobGroup(tmp_dir, "one file")
+    try:
+        write_csv(rows, folder, mode="errorifexists", single_file=True)
+        tracker = spark.sparkContext.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup(tmp_dir) for s in tracker.getJobInfo(job).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert tracker.getStageInfo(max(stages)).numTasks > 10
+    name, = files()
+    with open(f"{folder}/{name}", encoding="utf-8", newline="") as file:
+        text = file.read()
+    expected = ['id,"a, b",none\n'] + [f'{n}," é, \\"two\\"\nlines {n}",\n' for n in range(3000)]
+    assert text == "".join(expected)
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        write_csv(rows, folder, mode="errorifexists", single_file=True)
+    write_csv(rows, folder, mode="ignore", single_file=True)
+    assert files() == [name]
+    write_csv(rows.limit(5), folder, mode="append", single_file=True)
+    assert len(files()) == 2 and name in files()
+    write_csv(rows.where("id < 0"), folder, single_file=True)  # replaces both files
+    assert len(files()) == 1 and spark.read.text(folder).collect() == [('id,"a, b",none',)]
+    assert [f for f in os.listdir(folder) if f.startswith(".parts")] == [] and "_SUCCESS" in os.listdir(folder)
+
+
 def test_streaming_takes_each_file_once(spark, tmp_dir):
     landing = {spec.name: f"{tmp_dir}/landing-{spec.name}" for spec in (VIIRS, MODIS)}
     write_csv(raw(spark, VIIRS, VIIRS_ROWS), landing["VIIRS"], single_file=True)
