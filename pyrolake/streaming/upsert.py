@@ -18,7 +18,8 @@ def run_lake_upsert(spark: SparkSession, landing: dict[str, str], lake_path: str
     replays the batch and finds it merged already.  Batches rewrite only the days they touch.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_into_lake(batch.sparkSession, lake_path, batch, stream=checkpoint_path, batch_id=batch_id)
+        upsert_into_lake(batch.sparkSession, lake_path, batch, stream=checkpoint_path, batch_id=batch_id,
+                         read_back=False)
 
     query = (normalized_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
