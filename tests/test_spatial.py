@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyrolake.operators.components import connected_components, shortcut_edges
 from pyrolake.operators.proximity import cell_degrees, point_key, proximity_join, with_reach_keys
 from pyrolake.plans import activity, spatial
+from pyrolake.schemas import MODIS, VIIRS
 from pyrolake.tables import detections
 from tests.conftest import data_dir
 
@@ -209,3 +210,53 @@ def test_blocks_are_found_in_one_pass_over_the_nodes(spark, tmp_dir, monkeypatch
     blocks = [r.block for r in spatial.event_nodes(spark, tmp_dir).orderBy("latitude").collect()]
     assert len(written) == 1
     assert len(set(blocks[:4])) == 1 and blocks[4] != blocks[0]
+
+
+def write_feeds(spark, folder, viirs, modis):
+    """Both feeds' tables with detections made up for the test: (latitude, longitude, HHMM time)."""
+    for spec, label, points in ((VIIRS, "nominal", viirs), (MODIS, 50, modis)):
+        rows = [(lat, lon, 300.0, 1.0, 1.0, dt.date(2024, 6, 1), time, "N", label, "2.0", 290.0, 1.0, "D")
+                for lat, lon, time in points]
+        spark.createDataFrame(rows, spec.raw_schema).write.parquet(f"{folder}/{spec.name.lower()}_detections.parquet")
+
+
+def minutes(time):
+    return time // 100 * 60 + time % 100
+
+
+def test_coincidences_match_brute_force(spark, tmp_dir):
+    """Also at the poles, across the antimeridian, and with repeated rows and NULLs."""
+    rng = random.Random(5)
+    places = [(0.0, 0.0), (60.0, -180.0), (-45.3, 180.0), (89.995, 10.0), (-89.995, 0.0), (35.97, 71.95)]
+
+    def points(n):
+        for _ in range(n):
+            lat, lon = rng.choice(places)
+            lon += rng.uniform(-180, 180) if abs(lat) > 89 else rng.uniform(-0.03, 0.03)
+            yield lat + rng.uniform(-0.005, 0.005), (lon + 180) % 360 - 180, rng.choice([0, 29, 30, 31, 159, 200, 229, 2330, 2400])
+
+    viirs, modis = list(points(300)), list(points(200))
+    gaps = [(None, 0.0, 0), (0.0, None, 0), (0.0, 0.0, None)]
+    write_feeds(spark, tmp_dir, [*viirs, *viirs[:20], *gaps], [*modis, *modis[:20], *gaps])
+    expected = sorted((*v[:2], *m[:2], abs(minutes(v[2]) - minutes(m[2])))
+                      for v in viirs + viirs[:20] for m in modis + modis[:20]
+                      if abs(minutes(v[2]) - minutes(m[2])) <= 30 and hav(*v[:2], *m[:2]) <= 1.0)
+    pairs = spatial.sensor_coincidence(spark, tmp_dir).collect()
+    assert len(expected) > 500
+    assert sorted((r.v_latitude, r.v_longitude, r.m_latitude, r.m_longitude, r.minutes_apart) for r in pairs) == expected
+    shares = spatial.cross_sensor_agreement(spark, tmp_dir).collect()
+    assert [tuple(r) for r in shares] == [("nominal", "nominal", len(expected), 1.0)]
+
+
+def rows_joined(df):
+    """Rows that the join at the end of ``df`` reads from its shuffles."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    return sum(leaves.apply(i).plan().metrics().apply("shuffleRecordsWritten").value() for i in range(leaves.size()))
+
+
+def test_coincidences_shuffle_few_copies(spark, tmp_dir):
+    rng = random.Random(6)
+    points = [(rng.uniform(-50, 50), rng.uniform(-180, 180), rng.randrange(24) * 100 + rng.randrange(60)) for _ in range(500)]
+    write_feeds(spark, tmp_dir, points[:1], points)
+    assert len(points) < rows_joined(spatial.coincident_pairs(spark, tmp_dir)) < 10 * len(points)
