cross_sensor_agreement: look up detections in longer steps of time

Symptom: The join that pairs the two instruments' detections still copied each MODIS detection for every half hour that its search touches.
Evidence: Steps of time were as long as the tolerance of 30 minutes, so nearly all searches touched three: 2.8 million copies of 419,354 detections, and 133 MB shuffled.
Fix: Steps are four times as long, so a search touches one or two. The exact tests of time and distance are unchanged, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 712 -> 304 s, shuffle 4.44 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 206 -> 302 MB; at 6 GB of input CPU 3696 -> 952 s, shuffle 26.54 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 45 -> 12 s, peak JVM execution memory of a task 554 -> 302 MB; with hot keys, at 1 GB of input CPU 631 -> 303 s, shuffle 4.44 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 206 -> 302 MB.

@@ -6,7 +6,7 @@ each point; the *probe* side is expanded to every cell its search circle can
 touch (longitude reach widens toward the poles and wraps at the
 antimeridian).  An equi-join on the cell key then yields candidates that are
 checked exactly with the great-circle distance.  An optional time key works
-the same way with buckets of the time tolerance.  Each qualifying pair is
+the same way with buckets of time.  Each qualifying pair is
 produced exactly once, because a build point sits in exactly one key and the
 probe expansion lists each key once.
 """
@@ -61,14 +61,14 @@ def with_reach_keys(probe: DataFrame, radius_km: Column | float, cell: float) ->
             .withColumn("_ko", _wrap_lon_cell(F.col("_ko"), per_circle)).drop("_first", "_last"))
 
 
-def _time_bucket(t: Column, tolerance: float) -> Column:
-    return F.floor(t / F.lit(tolerance)).cast("long")
+def _time_bucket(t: Column, length: float) -> Column:
+    return F.floor(t / F.lit(length)).cast("long")
 
 
 def proximity_join(probe: DataFrame, build: DataFrame, radius_km, *,
                    cell: float | None = None, max_radius_km: float | None = None,
-                   time_tolerance: float | None = None, later: bool = False, how: str = "inner",
-                   condition: Column | None = None,
+                   time_tolerance: float | None = None, time_bucket: float | None = None,
+                   later: bool = False, how: str = "inner", condition: Column | None = None,
                    reference: bool = False) -> DataFrame:
     """Pairs of probe and build rows within ``radius_km`` (and time tolerance).
 
@@ -77,9 +77,10 @@ def proximity_join(probe: DataFrame, build: DataFrame, radius_km, *,
     provides ``b_lat``, ``b_lon`` (and ``b_t``).  ``radius_km`` is a number or
     a probe-side Column (a per-row radius); ``max_radius_km`` bounds it for
     the cell size.  Times are numbers (minutes or days); ``time_tolerance`` is
-    the largest allowed absolute difference.  With ``later``, build rows may not be
-    earlier than the probe row, so a set joined with itself looks each pair up from one side
-    only unless both times are equal.  Rows with NULL coordinates (or
+    the largest allowed absolute difference.  Rows are keyed by time in steps of ``time_bucket``, by
+    default the tolerance; longer steps copy a probe row less often and test more pairs.  With
+    ``later``, build rows may not be earlier than the probe row, so a set joined with itself looks
+    each pair up from one side only unless both times are equal.  Rows with NULL coordinates (or
     time) match nothing.  ``how`` is ``inner``, ``left`` (which also keeps build rows without
     a partner), ``left_semi`` or ``left_anti`` (build rows with or without a partner).
 
@@ -103,10 +104,11 @@ def proximity_join(probe: DataFrame, build: DataFrame, radius_km, *,
         .withColumns({"_kl": bl, "_ko": bo})
     keys = ["_kl", "_ko"]
     if timed:
+        length = time_bucket or time_tolerance
         first = F.col("p_t") if later else F.col("p_t") - F.lit(time_tolerance)
         expanded = expanded.withColumn("_kt", F.explode(F.sequence(
-            _time_bucket(first, time_tolerance), _time_bucket(F.col("p_t") + F.lit(time_tolerance), time_tolerance))))
-        keyed_build = keyed_build.withColumn("_kt", _time_bucket(F.col("b_t"), time_tolerance))
+            _time_bucket(first, length), _time_bucket(F.col("p_t") + F.lit(time_tolerance), length))))
+        keyed_build = keyed_build.withColumn("_kt", _time_bucket(F.col("b_t"), length))
         keys.append("_kt")
     # Data-sized sides are sort-merge joined: a hot cell's rows are streamed and
     # spilled rather than built into one in-memory hash table, and adaptive

@@ -175,8 +175,9 @@ def coincident_pairs(spark: SparkSession, base_dir: str, max_km: float = 1.0,
                      F.col("satellite").alias("m_satellite"),
                      modis_confidence_level("confidence").alias("modis_level")) \
         .withColumn("p_t", _epoch_minutes(F.col("m_acq_datetime")))
-    # a circle touches nine cells as wide as its radius, but only about two of four times that width
-    return proximity_join(probe, build, max_km, cell=cell_degrees(4 * max_km), time_tolerance=float(max_minutes)) \
+    # a search touches 27 cells and times as large as its reach, but only about three of four times that size
+    return proximity_join(probe, build, max_km, cell=cell_degrees(4 * max_km), time_tolerance=float(max_minutes),
+                          time_bucket=4.0 * max_minutes) \
         .withColumn("minutes_apart", F.abs(F.col("b_t") - F.col("p_t")).cast("long"))
 
 

@@ -259,4 +259,4 @@ def test_coincidences_shuffle_few_copies(spark, tmp_dir):
     rng = random.Random(6)
     points = [(rng.uniform(-50, 50), rng.uniform(-180, 180), rng.randrange(24) * 100 + rng.randrange(60)) for _ in range(500)]
     write_feeds(spark, tmp_dir, points[:1], points)
-    assert len(points) < rows_joined(spatial.coincident_pairs(spark, tmp_dir)) < 10 * len(points)
+    assert len(points) < rows_joined(spatial.coincident_pairs(spark, tmp_dir)) < 5 * len(points)
